@@ -247,3 +247,43 @@ def scan_heatmap(profiles: DataFrame, scans: DataFrame, tz: str = "Europe/Sofia"
 
 def default_as_of() -> datetime:
     return datetime.fromisoformat(DEFAULT_AS_OF)
+
+
+def team_summary(admins: DataFrame, subs: DataFrame, profiles: DataFrame, scans: DataFrame, leads: DataFrame,
+                 as_of=DEFAULT_AS_OF, gated: bool = True) -> DataFrame:
+    """The company portal for every admin at once.
+
+    One row per admin of an entitled company (every admin when
+    ``gated=False``) and per card of that company, with lifetime counts.
+    The per-card rows and their position (name ascending in binary order,
+    nulls last, ties by id) are computed once per company; admins are
+    joined last, so company totals never multiply by the number of admins.
+    """
+    from scanboard.operators.access import entitled_admins
+
+    viewers = entitled_admins(admins, subs, as_of) if gated else admins
+    viewers = viewers.select(F.col("user_id").alias("viewer_id"), "company_id")
+    cards = card_totals(profiles.where(F.col("company_id").isNotNull()), scans, leads)
+    cards = cards.join(viewers.select("company_id").distinct(), "company_id", "left_semi")
+    w = Window.partitionBy("company_id").orderBy(F.asc_nulls_last("name"), F.asc("profile_id"))
+    cards = cards.withColumn("position", F.row_number().over(w))
+    return viewers.join(cards, "company_id", "inner").select(
+        "viewer_id", "company_id", "profile_id", "name", "title", "avatar_url", "scans", "saves", "leads", "position")
+
+
+def employee_leads(admins: DataFrame, subs: DataFrame, profiles: DataFrame, leads: DataFrame,
+                   as_of=DEFAULT_AS_OF, gated: bool = True) -> DataFrame:
+    """The portal's lead drill-down for every admin: the leads of each card
+    of their company, newest first (ties by lead id), matched exactly by id."""
+    from scanboard.operators.access import entitled_admins
+
+    viewers = entitled_admins(admins, subs, as_of) if gated else admins
+    viewers = viewers.select(F.col("user_id").alias("viewer_id"), "company_id")
+    cards = (profiles.where(F.col("company_id").isNotNull()).select(F.col("id").alias("profile_id"), "company_id")
+             .join(viewers.select("company_id").distinct(), "company_id", "left_semi"))
+    card_leads = leads.select("profile_id", F.col("id").alias("lead_id"), "created_at", "client_name", "client_phone") \
+        .join(cards, "profile_id", "inner")
+    w = Window.partitionBy("profile_id").orderBy(F.desc("created_at"), F.asc("lead_id"))
+    card_leads = card_leads.withColumn("position", F.row_number().over(w))
+    return viewers.join(card_leads, "company_id", "inner").select(
+        "viewer_id", "profile_id", "lead_id", "created_at", "client_name", "client_phone", "position")

@@ -26,3 +26,163 @@ SELECT p.id AS profile_id, p.name, p.email,
 FROM profiles p
 WHERE p.email IS NOT NULL AND p.email <> ''
 """
+
+
+def weekly_digest_outbox(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, preview: bool = False,
+                         outbox_root: str | None = None) -> DataFrame:
+    """The weekly digest job: one delivery row per active card with an email.
+
+    With ``outbox_root`` the rows are written to ``outbox_root/as_of=<as_of>``,
+    replacing an earlier run for the same ``as_of``; preview runs write nothing.
+    """
+    outbox = E.digest_outbox(weekly_stats(spark, base, as_of), preview=preview)
+    if outbox_root and not preview:
+        tag = str(as_of).replace(" ", "T").replace(":", "")
+        outbox.write.mode("overwrite").parquet(f"{outbox_root.rstrip('/')}/as_of={tag}")
+    return outbox
+
+
+def weekly_digest_summary(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Counters of the weekly digest: cards considered, queued and skipped."""
+    return E.digest_summary(weekly_stats(spark, base, as_of))
+
+
+def card_overview(spark: SparkSession, base: str) -> DataFrame:
+    """Lifetime scans, saves, leads and conversion per card."""
+    t = TableSet(spark, base)
+    return E.card_overview(t.profiles, t.scans, t.leads)
+
+
+def team_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Company totals of cards, scans, saves and leads."""
+    t = TableSet(spark, base)
+    return E.team_kpis(t.profiles, t.scans, t.leads)
+
+
+def leaderboard(spark: SparkSession, base: str) -> DataFrame:
+    """Each company's cards ranked by lifetime leads."""
+    t = TableSet(spark, base)
+    return E.leaderboard(t.profiles, t.leads)
+
+
+def daily_scans(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, days: int = 5, tz: str = "Europe/Sofia") -> DataFrame:
+    """Scans per card per local day over the last ``days`` days, zero-filled."""
+    ensure_utc(spark)
+    t = TableSet(spark, base)
+    return E.daily_scans(t.profiles, t.scans, as_of, days, tz)
+
+
+def click_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    """All-time taps per card and channel."""
+    return E.click_breakdown(TableSet(spark, base).card_taps)
+
+
+def accumulate_saves(spark: SparkSession, base: str, out_root: str | None = None, version: str | None = None) -> DataFrame:
+    """Stored save counters plus new contact downloads; optionally writes a
+    new card table version."""
+    t = TableSet(spark, base)
+    acc = E.accumulate_saves(t.profiles, t.card_taps)
+    if out_root:
+        from scanboard.sources.sinks import commit_tables
+        commit_tables(spark, out_root, version or "saves", {"profiles": E.apply_saves(t.profiles, acc)})
+    return acc
+
+
+def conversion_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Per company and week: scans, taps, contact downloads and leads."""
+    ensure_utc(spark)
+    t = TableSet(spark, base)
+    return E.conversion_funnel(t.profiles, t.scans, t.card_taps, t.leads)
+
+
+def scan_heatmap(spark: SparkSession, base: str, tz: str = "Europe/Sofia") -> DataFrame:
+    """Scans per company by local weekday and hour."""
+    t = TableSet(spark, base)
+    return E.scan_heatmap(t.profiles, t.scans, tz)
+
+
+WEEKLY_DIGEST_OUTBOX_SQL = None  # the body's form encoding has no DuckDB equivalent
+
+WEEKLY_DIGEST_SUMMARY_SQL = f"""
+WITH s AS ({WEEKLY_STATS_SQL})
+SELECT count(*) AS profiles,
+       count(*) FILTER (WHERE scans + leads > 0 AND email <> '') AS queued,
+       count(*) - count(*) FILTER (WHERE scans + leads > 0 AND email <> '') AS skipped
+FROM s
+"""
+
+CARD_OVERVIEW_SQL = """
+SELECT p.id AS profile_id,
+  (SELECT count(DISTINCT scan_id) FROM scans s WHERE s.profile_id = p.id) AS scans,
+  coalesce(p.saves_count, 0) AS saves,
+  (SELECT count(*) FROM leads l WHERE l.profile_id = p.id) AS leads,
+  CASE WHEN (SELECT count(DISTINCT scan_id) FROM scans s WHERE s.profile_id = p.id) = 0 THEN NULL
+       ELSE (SELECT count(*) FROM leads l WHERE l.profile_id = p.id)::DOUBLE
+            / (SELECT count(DISTINCT scan_id) FROM scans s WHERE s.profile_id = p.id) END AS conversion
+FROM profiles p
+"""
+
+TEAM_KPIS_SQL = """
+SELECT p.company_id, count(*) AS cards,
+  sum((SELECT count(DISTINCT scan_id) FROM scans s WHERE s.profile_id = p.id))::BIGINT AS scans,
+  sum(coalesce(p.saves_count, 0))::BIGINT AS saves,
+  sum((SELECT count(*) FROM leads l WHERE l.profile_id = p.id))::BIGINT AS leads
+FROM profiles p WHERE p.company_id IS NOT NULL GROUP BY p.company_id
+"""
+
+LEADERBOARD_SQL = """
+WITH c AS (SELECT p.company_id, p.id AS profile_id,
+  (SELECT count(*) FROM leads l WHERE l.profile_id = p.id) AS leads
+  FROM profiles p WHERE p.company_id IS NOT NULL)
+SELECT company_id, profile_id, leads,
+  (1 + (SELECT count(*) FROM c c2 WHERE c2.company_id = c.company_id AND c2.leads > c.leads))::INTEGER AS rank
+FROM c
+"""
+
+DAILY_SCANS_SQL = """
+WITH d AS (SELECT CAST(timezone('Europe/Sofia', TIMESTAMPTZ '2026-02-02 00:00:00+00') AS DATE) AS last_day),
+days AS (SELECT CAST(last_day - CAST(i AS INTEGER) AS DATE) AS day FROM d, range(0, 5) t(i))
+SELECT p.id AS profile_id, days.day,
+  (SELECT count(DISTINCT s.scan_id) FROM scans s
+    WHERE s.profile_id = p.id AND CAST(timezone('Europe/Sofia', s.scanned_at) AS DATE) = days.day) AS scans
+FROM profiles p, days
+"""
+
+CLICK_BREAKDOWN_SQL = """
+SELECT profile_id, lower(trim(channel)) AS channel, count(DISTINCT tap_id) AS taps
+FROM card_taps WHERE profile_id IS NOT NULL GROUP BY 1, 2
+"""
+
+ACCUMULATE_SAVES_SQL = """
+SELECT p.id AS profile_id,
+  (SELECT count(DISTINCT tap_id) FROM card_taps t WHERE t.profile_id = p.id AND lower(trim(t.channel)) = 'save_contact') AS new_saves,
+  coalesce(p.saves_count, 0) + (SELECT count(DISTINCT tap_id) FROM card_taps t
+     WHERE t.profile_id = p.id AND lower(trim(t.channel)) = 'save_contact') AS saves_count
+FROM profiles p
+"""
+
+CONVERSION_FUNNEL_SQL = """
+WITH cards AS (SELECT id, company_id FROM profiles WHERE company_id IS NOT NULL),
+f AS (
+  SELECT c.company_id, CAST(date_trunc('week', timezone('UTC', s.scanned_at)) AS DATE) AS week_start,
+         'scan' AS kind, s.scan_id AS fid, NULL AS channel FROM scans s JOIN cards c ON s.profile_id = c.id
+  UNION ALL
+  SELECT c.company_id, CAST(date_trunc('week', timezone('UTC', t.tapped_at)) AS DATE), 'tap', t.tap_id, lower(trim(t.channel))
+  FROM card_taps t JOIN cards c ON t.profile_id = c.id
+  UNION ALL
+  SELECT c.company_id, CAST(date_trunc('week', timezone('UTC', l.created_at)) AS DATE), 'lead', l.id, NULL
+  FROM leads l JOIN cards c ON l.profile_id = c.id)
+SELECT company_id, week_start,
+  count(DISTINCT fid) FILTER (WHERE kind = 'scan') AS scans,
+  count(DISTINCT fid) FILTER (WHERE kind = 'tap') AS taps,
+  count(DISTINCT fid) FILTER (WHERE kind = 'tap' AND channel = 'save_contact') AS saves,
+  count(*) FILTER (WHERE kind = 'lead') AS leads
+FROM f GROUP BY 1, 2
+"""
+
+SCAN_HEATMAP_SQL = """
+SELECT p.company_id, isodow(timezone('Europe/Sofia', s.scanned_at))::INTEGER AS weekday,
+       hour(timezone('Europe/Sofia', s.scanned_at))::INTEGER AS hour, count(DISTINCT s.scan_id) AS scans
+FROM scans s JOIN profiles p ON s.profile_id = p.id
+WHERE p.company_id IS NOT NULL GROUP BY 1, 2, 3
+"""
