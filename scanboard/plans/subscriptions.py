@@ -119,7 +119,7 @@ SELECT a.id AS user_id, l.boss_user_id IS NOT NULL AS has_subscription,
   CASE WHEN l.boss_user_id IS NULL THEN 0
        ELSE (SELECT count(*) FROM profiles p WHERE p.parent_boss_id = a.id) END AS seats_used,
   l.current_period_end,
-  (SELECT arg_min(company_id, id) FROM profiles p WHERE p.user_id = a.id) AS company_id
+  (SELECT p.company_id FROM profiles p WHERE p.user_id = a.id ORDER BY p.id LIMIT 1) AS company_id
 FROM accounts a LEFT JOIN latest l ON l.boss_user_id = a.id
 """
 
