@@ -75,3 +75,30 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per context).
+
+    Grouped-map jobs run library functions on the executors; a cluster
+    installs the package there, and otherwise it is shipped as a zip.
+    """
+    import importlib.util
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_scanboard_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(importlib.util.find_spec("scanboard").origin))
+    root = os.path.dirname(pkg_dir)
+    fd, zpath = tempfile.mkstemp(prefix="scanboard-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(zpath, "w") as z:
+        for folder, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, root))
+    sc.addPyFile(zpath)
+    sc._scanboard_shipped = True
