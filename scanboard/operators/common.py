@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LONG_MIN = -(2 ** 63)
@@ -41,3 +41,39 @@ def outcome_code(*checks: tuple[Column, str], ok: str = "ok") -> Column:
 
 def requests_of(requests: DataFrame, action: str) -> DataFrame:
     return requests.where(F.col("action") == action)
+
+
+def row_number_by(df: DataFrame, partition_cols: list[str], order: list[Column], name: str = "position") -> DataFrame:
+    """1-based row numbers within each group of ``partition_cols`` in
+    ``order``, without putting a whole group (or the whole table) in one task.
+
+    Rows are range-partitioned and sorted on ``(partition_cols, order)``, so
+    a very large group spreads over several partitions.  Each row's index
+    inside its partition comes from ``monotonically_increasing_id``; the
+    rows each (partition, group) holds are counted, turned into offsets
+    over that small table, and joined back.  ``order`` must be a total
+    order (end it with a unique key).
+    """
+    spark = df.sparkSession
+    keys = [F.col(c) for c in partition_cols] + list(order)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sorted_df = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    tagged = sorted_df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    tagged = tagged.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    # Range bounds come from a sample and row ids from task order, so the
+    # tagged rows are written once and read twice; a recomputation could
+    # otherwise place rows differently than the counts assumed.
+    from scanboard.session import shared_dir
+
+    shared_dir(spark)
+    tagged = tagged.checkpoint()
+    first_local = tagged.groupBy("_pid", *partition_cols).agg(F.min("_local").alias("_first"),
+                                                              F.count(F.lit(1)).alias("_n"))
+    # The counts table has one row per (partition, group): tiny next to the data.
+    w = Window.partitionBy(*partition_cols).orderBy("_pid") if partition_cols else Window.orderBy("_pid")
+    offsets = first_local.withColumn("_before", F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    joined = tagged.join(F.broadcast(offsets.select("_pid", *partition_cols, "_first", "_before")) if not partition_cols
+                         else offsets.select("_pid", *partition_cols, "_first", "_before"),
+                         ["_pid", *partition_cols], "inner")
+    pos = (F.col("_before") + F.col("_local") - F.col("_first") + 1).cast("int")
+    return joined.withColumn(name, pos).drop("_pid", "_mid", "_local", "_first", "_before")

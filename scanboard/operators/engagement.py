@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanboard import DEFAULT_AS_OF
 from scanboard.functions import form_encode, iso_weekday, local_ts, ts_lit, week_start
+from scanboard.operators.common import row_number_by
 
 SAVE_CHANNEL = "save_contact"
 
@@ -143,13 +144,20 @@ def team_kpis(profiles: DataFrame, scans: DataFrame, leads: DataFrame) -> DataFr
 def leaderboard(profiles: DataFrame, leads: DataFrame) -> DataFrame:
     """Cards of each company ranked by lifetime leads; ties share a rank.
 
-    The window partitions by company.  One company can be large, but a
-    company's cards are a small slice of the card table, never of the facts.
+    A card's rank is 1 plus the number of cards of its company with
+    strictly more leads.  That comes from a small table of card counts per
+    (company, lead count) with a running sum, joined back on both keys, so
+    no task ever has to sort a whole company.
     """
+    from pyspark.sql import Window
+
     cards = profiles.where(F.col("company_id").isNotNull()).select(F.col("id").alias("profile_id"), "company_id")
     t = _attach(cards, lead_counts(leads), "leads")
-    w = Window.partitionBy("company_id").orderBy(F.desc("leads"))
-    return t.select("company_id", "profile_id", "leads", F.rank().over(w).alias("rank"))
+    levels = t.groupBy("company_id", "leads").agg(F.count(F.lit(1)).alias("_n"))
+    above = Window.partitionBy("company_id").orderBy(F.desc("leads")).rowsBetween(Window.unboundedPreceding, -1)
+    levels = levels.withColumn("rank", (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int"))
+    return t.join(levels.select("company_id", "leads", "rank"), ["company_id", "leads"]).select(
+        "company_id", "profile_id", "leads", "rank")
 
 
 def daily_scans(profiles: DataFrame, scans: DataFrame, as_of=DEFAULT_AS_OF, days: int = 5,
@@ -265,8 +273,7 @@ def team_summary(admins: DataFrame, subs: DataFrame, profiles: DataFrame, scans:
     viewers = viewers.select(F.col("user_id").alias("viewer_id"), "company_id")
     cards = card_totals(profiles.where(F.col("company_id").isNotNull()), scans, leads)
     cards = cards.join(viewers.select("company_id").distinct(), "company_id", "left_semi")
-    w = Window.partitionBy("company_id").orderBy(F.asc_nulls_last("name"), F.asc("profile_id"))
-    cards = cards.withColumn("position", F.row_number().over(w))
+    cards = row_number_by(cards, ["company_id"], [F.asc_nulls_last("name"), F.asc("profile_id")])
     return viewers.join(cards, "company_id", "inner").select(
         "viewer_id", "company_id", "profile_id", "name", "title", "avatar_url", "scans", "saves", "leads", "position")
 
@@ -283,7 +290,6 @@ def employee_leads(admins: DataFrame, subs: DataFrame, profiles: DataFrame, lead
              .join(viewers.select("company_id").distinct(), "company_id", "left_semi"))
     card_leads = leads.select("profile_id", F.col("id").alias("lead_id"), "created_at", "client_name", "client_phone") \
         .join(cards, "profile_id", "inner")
-    w = Window.partitionBy("profile_id").orderBy(F.desc("created_at"), F.asc("lead_id"))
-    card_leads = card_leads.withColumn("position", F.row_number().over(w))
+    card_leads = row_number_by(card_leads, ["profile_id"], [F.desc("created_at"), F.asc("lead_id")])
     return viewers.join(card_leads, "company_id", "inner").select(
         "viewer_id", "profile_id", "lead_id", "created_at", "client_name", "client_phone", "position")
