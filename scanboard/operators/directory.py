@@ -130,3 +130,46 @@ def duplicate_card_groups(profiles: DataFrame) -> DataFrame:
     groups = cards.groupBy("component").agg(F.min("profile_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
     return (cards.join(groups.where(F.col("group_size") >= 2), "component")
             .select("profile_id", "group_id", "group_size"))
+
+
+_DAYS_LIST = r"^\[\s*([0-7](\s*,\s*[0-7])*)?\s*\]$"
+_HHMM = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
+
+
+def working_status(profiles: DataFrame, at, tz: str = "Europe/Sofia") -> DataFrame:
+    """Whether each card's owner is at work at ``at`` (``open``/``closed``).
+
+    Null when hours are disabled or the working hours are missing or
+    malformed (``days`` must list integers 0 to 7, ``from`` and ``to`` be
+    ``HH:MM``).  Monday is 1, Sunday 0 or 7; the range is ``[from, to)``,
+    and an overnight range (``to <= from``) belongs to the day it starts.
+    """
+    from scanboard.functions import local_ts, ts_lit
+
+    wh = F.col("working_hours")
+    days_json = F.get_json_object(wh, "$.days")
+    start = F.get_json_object(wh, "$.from")
+    end = F.get_json_object(wh, "$.to")
+    well_formed = (days_json.rlike(_DAYS_LIST) & start.rlike(_HHMM) & end.rlike(_HHMM)
+                   & F.trim(wh).startswith("{"))
+    days = F.from_json(days_json, "array<int>")
+    local = local_ts(ts_lit(at), tz)
+    dow = F.dayofweek(local)  # 1 Sunday .. 7 Saturday
+    today = (dow - 1).cast("int")  # 0 Sunday .. 6 Saturday
+    yesterday = ((dow + 5) % 7).cast("int")
+
+    def listed(day):
+        return F.array_contains(days, day) | ((day == 0) & F.array_contains(days, F.lit(7)))
+
+    def minutes(hhmm):
+        return F.split(hhmm, ":")[0].cast("int") * 60 + F.split(hhmm, ":")[1].cast("int")
+
+    now = (F.hour(local) * 60 + F.minute(local)).cast("double") + F.second(local) / 60.0
+    f, t = minutes(start), minutes(end)
+    open_same_day = listed(today) & (now >= f) & (now < t)
+    open_overnight = (listed(today) & (now >= f)) | (listed(yesterday) & (now < t))
+    is_open = F.when(f < t, open_same_day).otherwise(open_overnight)
+    status = (F.when(~F.coalesce("hours_enabled", F.lit(False)) | wh.isNull(), F.lit(None))
+              .when(F.coalesce(well_formed, F.lit(False)),
+                    F.when(is_open, F.lit("open")).otherwise(F.lit("closed"))))
+    return profiles.select(F.col("id").alias("profile_id"), status.cast("string").alias("status"))

@@ -166,3 +166,9 @@ SELECT visitor_hash, min(ts) AS session_start, max(ts) AS session_end, sum(is_sc
   sum(1 - is_scan)::BIGINT AS taps, count(DISTINCT profile_id) AS cards
 FROM s GROUP BY visitor_hash, sid
 """
+
+
+def working_status(spark: SparkSession, base: str, at=DEFAULT_AS_OF, tz: str = "Europe/Sofia") -> DataFrame:
+    """Whether each card's owner is at work at ``at``."""
+    ensure_utc(spark)
+    return D.working_status(TableSet(spark, base).profiles, at, tz)

@@ -1,0 +1,80 @@
+"""Each job with a reference query in SQL matches it under DuckDB, on the
+sample tables and on the small tables with nulls, repeats and odd keys."""
+
+import os
+
+import pytest
+
+from scanboard.plans import access, analytics, engagement, portal, streams, subscriptions, tables, text
+from tests.conftest import data_dir, duck, norm_rows
+
+CASES = [
+    (engagement.weekly_stats, engagement.WEEKLY_STATS_SQL),
+    (engagement.weekly_digest_summary, engagement.WEEKLY_DIGEST_SUMMARY_SQL),
+    (engagement.card_overview, engagement.CARD_OVERVIEW_SQL),
+    (engagement.team_kpis, engagement.TEAM_KPIS_SQL),
+    (engagement.leaderboard, engagement.LEADERBOARD_SQL),
+    (engagement.daily_scans, engagement.DAILY_SCANS_SQL),
+    (engagement.click_breakdown, engagement.CLICK_BREAKDOWN_SQL),
+    (engagement.accumulate_saves, engagement.ACCUMULATE_SAVES_SQL),
+    (engagement.conversion_funnel, engagement.CONVERSION_FUNNEL_SQL),
+    (engagement.scan_heatmap, engagement.SCAN_HEATMAP_SQL),
+    (access.admin_company, access.ADMIN_COMPANY_SQL),
+    (access.company_entitlement, access.COMPANY_ENTITLEMENT_SQL),
+    (access.viewer_entitlement, access.VIEWER_ENTITLEMENT_SQL),
+    (access.team_summary, access.TEAM_SUMMARY_SQL),
+    (access.employee_leads, access.EMPLOYEE_LEADS_SQL),
+    (access.offer_for_users, access.OFFER_FOR_USERS_SQL),
+    (access.visible_rows, access.VISIBLE_ROWS_SQL),
+    (access.flag_site_admins, access.FLAG_SITE_ADMINS_SQL),
+    (subscriptions.plan_catalog, subscriptions.PLAN_CATALOG_SQL),
+    (subscriptions.latest_subscription, subscriptions.LATEST_SUBSCRIPTION_SQL),
+    (subscriptions.seats_used, subscriptions.SEATS_USED_SQL),
+    (subscriptions.subscription_status, subscriptions.SUBSCRIPTION_STATUS_SQL),
+    (subscriptions.expire_subscriptions, subscriptions.EXPIRE_SUBSCRIPTIONS_SQL),
+    (subscriptions.expiry_notices, subscriptions.EXPIRY_NOTICES_SQL),
+    (subscriptions.active_revenue, subscriptions.ACTIVE_REVENUE_SQL),
+    (subscriptions.card_utilisation, subscriptions.CARD_UTILISATION_SQL),
+    (subscriptions.company_health_report, subscriptions.COMPANY_HEALTH_REPORT_SQL),
+    (text.normalize_text, text.NORMALIZE_TEXT_SQL),
+    (text.resolve_language, text.RESOLVE_LANGUAGE_SQL),
+    (portal.to_cents, portal.TO_CENTS_SQL),
+    (tables.validate_tables, tables.VALIDATE_TABLES_SQL),
+    (tables.export_leads, tables.EXPORT_LEADS_SQL),
+    (tables.scan_ingest, tables.SCAN_INGEST_SQL),
+    (tables.tap_ingest, tables.TAP_INGEST_SQL),
+    (analytics.company_directory, analytics.COMPANY_DIRECTORY_SQL),
+    (analytics.profile_directory, analytics.PROFILE_DIRECTORY_SQL),
+    (analytics.assignment_lists, analytics.ASSIGNMENT_LISTS_SQL),
+    (analytics.duplicate_leads, analytics.DUPLICATE_LEADS_SQL),
+    (analytics.visitor_sessions, analytics.VISITOR_SESSIONS_SQL),
+]
+
+FOLDERS = ["sf0.001", "odd"]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, folder, job, sql):
+    d = data_dir(folder)
+    if not os.path.isdir(d):
+        pytest.skip(f"no {folder} tables")
+    got = norm_rows(job(spark, d).collect())
+    want = norm_rows(duck(d).sql(sql).fetchall())
+    assert got == want
+
+
+STREAM_CASES = [
+    (streams.weekly_windows_stream, streams.WEEKLY_WINDOWS_STREAM_SQL),
+    (streams.live_counters, streams.LIVE_COUNTERS_SQL),
+    (streams.lead_alerts, streams.LEAD_ALERTS_SQL),
+    (streams.dedupe_deliveries, streams.DEDUPE_DELIVERIES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
+def test_streams_equal_batch(spark, job, sql):
+    d = data_dir("sf0.001")
+    got = norm_rows(job(spark, d).collect())
+    want = norm_rows(duck(d).sql(sql).fetchall())
+    assert got == want
