@@ -1,4 +1,4 @@
-"""Each job with a reference query in SQL matches it under DuckDB, on the
+"""Each job with an expected-result query in SQL matches it under DuckDB, on the
 sample tables and on the small tables with nulls, repeats and odd keys."""
 
 import os
@@ -55,7 +55,7 @@ FOLDERS = ["sf0.001", "odd"]
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, job, sql):
+def test_matches_expected_sql(spark, folder, job, sql):
     d = data_dir(folder)
     if not os.path.isdir(d):
         pytest.skip(f"no {folder} tables")
