@@ -158,3 +158,26 @@ def churn_risk(subs: DataFrame, profiles: DataFrame, scans: DataFrame, leads: Da
 
     scored = model.transform(score).select("id", "company_id", vector_to_array("probability")[1].alias("churn_score"))
     return scored, model
+
+
+def churn_holdout_auc(subs: DataFrame, profiles: DataFrame, scans: DataFrame, leads: DataFrame, taps: DataFrame,
+                      as_of=DEFAULT_AS_OF, holdout_share: float = 0.3) -> float:
+    """Area under the ROC curve of the churn model on training rows held
+    out by subscription id (a hash split, so it is the same on every run)."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    at = ts_lit(as_of)
+    feats = churn_features(subs, profiles, scans, leads, taps, as_of)
+    active = (F.col("status") == "active") & (F.col("current_period_end") > at)
+    rows = feats.where(~active).withColumn("label", (F.col("status") == "canceled").cast("double"))
+    bucket = (F.xxhash64("id") % 1000 + 1000) % 1000
+    held = rows.where(bucket < int(holdout_share * 1000))
+    fit_rows = rows.where(bucket >= int(holdout_share * 1000))
+    # Fit on the remaining rows only: the held-out ones are relabelled as
+    # if current, so the model never sees them.
+    fit_subs = subs.join(held.select("id"), "id", "left_anti")
+    _, model = churn_risk(fit_subs, profiles, scans, leads, taps, as_of)
+    scored = model.transform(held)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
+                                              metricName="areaUnderROC")
+    return float(evaluator.evaluate(scored))

@@ -116,3 +116,18 @@ def test_distributed_row_number_matches_sort(spark):
         ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
         want.update({r[2]: i + 1 for i, r in enumerate(ordered)})
     assert got == want
+
+
+def test_churn_scores_rank_held_out_rows_no_worse_than_chance(spark):
+    from scanboard.operators.analytics import churn_holdout_auc, churn_risk
+
+    # sf0.1: enough past subscriptions (about 150) for a held-out share to measure ranking.
+    d = data_dir("sf0.1")
+    t = {n: read_table(spark, d, n) for n in ("subscriptions", "profiles", "scans", "leads", "card_taps")}
+    args = (t["subscriptions"], t["profiles"], t["scans"], t["leads"], t["card_taps"])
+    scores, _ = churn_risk(*args, AS_OF)
+    values = [r.churn_score for r in scores.collect()]
+    assert all(0.0 <= v <= 1.0 for v in values)
+    again = sorted((r.id, r.churn_score) for r in churn_risk(*args, AS_OF)[0].collect())
+    assert again == sorted((r.id, r.churn_score) for r in scores.collect())
+    assert churn_holdout_auc(*args, AS_OF) >= 0.5
