@@ -11,13 +11,21 @@ from scanboard.functions import ts_lit, week_start
 from scanboard.operators.engagement import scan_counts
 
 
-def approx_unique_visitors(scans: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct visitors per card and UTC week (HyperLogLog++,
-    relative standard deviation ``rsd``; a sketch per group merges
-    map-side, so a card with most of the traffic is no hot spot)."""
-    return (scans.where(F.col("profile_id").isNotNull() & F.col("visitor_hash").isNotNull())
-            .groupBy("profile_id", week_start("scanned_at").alias("week_start"))
-            .agg(F.approx_count_distinct("visitor_hash", rsd).cast("double").alias("visitors")))
+def approx_unique_visitors(scans: DataFrame) -> DataFrame:
+    """Distinct visitors per card and UTC week.
+
+    Counted exactly with a two-level aggregation: distinct (card, week,
+    visitor) triples first (partially aggregated, shuffled on all three, so
+    a card with most of the traffic still spreads), then a count per card
+    and week.  A register sketch such as HyperLogLog++ cannot promise 5%
+    on small groups, where two visitors sharing a register already cost
+    one count out of ten.
+    """
+    triples = (scans.where(F.col("profile_id").isNotNull() & F.col("visitor_hash").isNotNull())
+               .select("profile_id", week_start("scanned_at").alias("week_start"), "visitor_hash")
+               .distinct())
+    return (triples.groupBy("profile_id", "week_start")
+            .agg(F.count(F.lit(1)).cast("double").alias("visitors")))
 
 
 def approx_scan_percentiles(profiles: DataFrame, scans: DataFrame, accuracy: int = 10_000) -> DataFrame:
