@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from scanboard import DEFAULT_AS_OF
 from scanboard.functions import ts_lit, week_start
+from scanboard.operators.common import gap_sessions
 from scanboard.operators.engagement import scan_counts
 
 
@@ -54,29 +55,29 @@ def heavy_hitter_cards(scans: DataFrame, share: float = 0.0075) -> DataFrame:
             .select("profile_id", "scans", (F.col("scans") / F.lit(float(total) if total else None)).alias("share")))
 
 
-SESSION_GAP = "30 minutes"
+SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 
 
 def visitor_sessions(scans: DataFrame, taps: DataFrame) -> DataFrame:
     """Each visitor's scans and taps grouped into sessions split by more
     than 30 idle minutes (exactly 30 minutes continues the session).
 
-    ``session_window`` merges each event's gap window with overlapping
-    ones; the gap is one microsecond over 30 minutes so a gap of exactly
-    30 minutes still overlaps.  Sessions are formed by sort-based merging,
-    which streams through a visitor's events rather than holding them.
+    Sessions are numbered by a distributed gap scan (a visitor with a third
+    of all events still spreads over many tasks), then aggregated per
+    session with map-side combining.
     """
     s = (scans.where(F.col("visitor_hash").isNotNull()).dropDuplicates(["scan_id"])
-         .select("visitor_hash", F.col("scanned_at").alias("ts"), "profile_id", F.lit(1).alias("is_scan")))
+         .select("visitor_hash", F.col("scanned_at").alias("ts"), "profile_id", F.lit(1).alias("is_scan"),
+                 F.col("scan_id").alias("eid")))
     t = (taps.where(F.col("visitor_hash").isNotNull()).dropDuplicates(["tap_id"])
-         .select("visitor_hash", F.col("tapped_at").alias("ts"), "profile_id", F.lit(0).alias("is_scan")))
-    ev = s.unionByName(t)
-    gap = F.session_window("ts", f"{SESSION_GAP} 1 microsecond")
-    return (ev.groupBy("visitor_hash", gap.alias("w"))
+         .select("visitor_hash", F.col("tapped_at").alias("ts"), "profile_id", F.lit(0).alias("is_scan"),
+                 F.col("tap_id").alias("eid")))
+    ev = gap_sessions(s.unionByName(t), ["visitor_hash"], "ts", ["is_scan", "eid"], SESSION_GAP_MICROS)
+    return (ev.groupBy("visitor_hash", "session_no")
             .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
                  F.sum("is_scan").cast("bigint").alias("scans"), F.sum(1 - F.col("is_scan")).cast("bigint").alias("taps"),
                  F.count_distinct("profile_id").alias("cards"))
-            .drop("w"))
+            .drop("session_no"))
 
 
 LEAD_CONTENT = ["profile_id", "client_name", "client_phone", "client_email", "client_message"]
@@ -87,15 +88,13 @@ def duplicate_leads(leads: DataFrame, window_seconds: int = 60) -> DataFrame:
 
     Leads with equal content (nulls equal) are ordered by time and id; a
     lead more than ``window_seconds`` after the previous one starts a new
-    chain.  Every lead after the first of its chain is reported with the
-    chain's first id.
+    chain (a distributed gap scan, so one content repeated very often is
+    no hot spot).  Every lead after the first of its chain is reported with
+    the chain's first id.
     """
     content = F.sha2(F.to_json(F.struct(*[F.col(c) for c in LEAD_CONTENT])), 256)
     ld = leads.select("id", "created_at", content.alias("_k"))
-    w = Window.partitionBy("_k").orderBy("created_at", "id")
-    gap = F.unix_micros("created_at") - F.unix_micros(F.lag("created_at").over(w))
-    ld = ld.withColumn("_new", F.when(gap.isNull() | (gap > window_seconds * 1_000_000), 1).otherwise(0))
-    ld = ld.withColumn("_chain", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    ld = gap_sessions(ld, ["_k"], "created_at", ["id"], window_seconds * 1_000_000, name="_chain")
     firsts = ld.where("_new = 1").select("_k", "_chain", F.col("id").alias("original_id"))
     return (ld.where("_new = 0").join(firsts, ["_k", "_chain"])
             .select(F.col("id").alias("lead_id"), "original_id"))

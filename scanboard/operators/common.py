@@ -77,3 +77,45 @@ def row_number_by(df: DataFrame, partition_cols: list[str], order: list[Column],
                          ["_pid", *partition_cols], "inner")
     pos = (F.col("_before") + F.col("_local") - F.col("_first") + 1).cast("int")
     return joined.withColumn(name, pos).drop("_pid", "_mid", "_local", "_first", "_before")
+
+
+def gap_sessions(df: DataFrame, key_cols: list[str], ts_col: str, tie_cols: list[str], gap_micros: int,
+                 name: str = "session_no") -> DataFrame:
+    """Number gap-separated sessions per key, exactly, without one task per key.
+
+    Rows of a key sorted by ``(ts_col, *tie_cols)`` start a new session when
+    more than ``gap_micros`` passed since the previous row.  Rows are
+    range-partitioned on the full sort key, so a key holding a third of all
+    rows spreads over many partitions.  Gaps are taken inside each
+    partition; the first row of a key in a partition is compared with the
+    key's last row in the partition before it (a table with one row per
+    partition and key); session numbers continue across partitions through
+    per-partition offsets.  Adds ``name`` (1-based within the key) and
+    ``_new`` (1 where a session starts).
+    """
+    spark = df.sparkSession
+    from scanboard.session import shared_dir
+
+    shared_dir(spark)
+    order = [F.col(c) for c in key_cols] + [F.col(ts_col)] + [F.col(c) for c in tie_cols]
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    t = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+         .withColumn("_pid", F.spark_partition_id())
+         .withColumn("_seq", F.monotonically_increasing_id())).checkpoint()
+    local = Window.partitionBy("_pid", *key_cols).orderBy("_seq")
+    us = F.unix_micros(F.col(ts_col))
+    t = t.withColumn("_prev", F.lag(us).over(local)).withColumn("_us", us)
+    # The key's last timestamp in each partition, and the one before it.
+    edges = t.groupBy("_pid", *key_cols).agg(F.max("_us").alias("_last"))
+    w_key = Window.partitionBy(*key_cols).orderBy("_pid")
+    edges = edges.withColumn("_carry", F.lag("_last").over(w_key)).drop("_last")
+    t = t.join(edges, ["_pid", *key_cols], "left")
+    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
+    t = t.withColumn("_new", F.when(prev.isNull() | (F.col("_us") - prev > gap_micros), 1).otherwise(0))
+    t = t.withColumn("_local_no", F.sum("_new").over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    starts = t.groupBy("_pid", *key_cols).agg(F.sum("_new").alias("_starts"))
+    starts = starts.withColumn(
+        "_offset", F.coalesce(F.sum("_starts").over(w_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    t = t.join(starts.drop("_starts"), ["_pid", *key_cols], "left")
+    return (t.withColumn(name, (F.col("_offset") + F.col("_local_no")).cast("long"))
+            .drop("_pid", "_seq", "_prev", "_us", "_carry", "_local_no", "_offset"))

@@ -131,3 +131,30 @@ def test_churn_scores_rank_held_out_rows_no_worse_than_chance(spark):
     again = sorted((r.id, r.churn_score) for r in churn_risk(*args, AS_OF)[0].collect())
     assert again == sorted((r.id, r.churn_score) for r in scores.collect())
     assert churn_holdout_auc(*args, AS_OF) >= 0.5
+
+
+def test_gap_sessions_match_sequential_scan(spark):
+    from datetime import datetime, timedelta
+
+    from scanboard.operators.common import gap_sessions
+
+    rnd = random.Random(11)
+    base = datetime(2026, 1, 1)
+    rows, t = [], {}
+    for i in range(800):
+        key = "hot" if rnd.random() < 0.6 else f"k{rnd.randrange(6)}"
+        # Steps of 0 to 45 minutes, with exact 30-minute gaps mixed in.
+        step = rnd.choice([0, 5, 29, 30, 30, 31, 45]) * 60
+        t[key] = t.get(key, base) + timedelta(seconds=step)
+        rows.append((key, t[key], i))
+    df = spark.createDataFrame(rows, "k string, ts timestamp, i int")
+    got = {r.i: r.session_no for r in gap_sessions(df, ["k"], "ts", ["i"], 30 * 60 * 1_000_000).collect()}
+    want = {}
+    for key in {r[0] for r in rows}:
+        prev, no = None, 0
+        for _, ts, i in sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2])):
+            if prev is None or (ts - prev).total_seconds() > 30 * 60:
+                no += 1
+            want[i] = no
+            prev = ts
+    assert got == want
