@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scanboard.operators import billing as B
-from scanboard.sources.readers import read_table
 from scanboard.streaming.common import commit_batch, previous_state, read_stream, run_available
 
 # Redeliveries arrive within days; a first delivery is never late, since
@@ -36,23 +36,21 @@ def subscription_stream(spark: SparkSession, base: str, out_root: str, checkpoin
 
     Each micro-batch is parsed, reduced onto the state committed by the
     previous batch (events at or before a key's ``last_seq`` change
-    nothing) and committed as the batch's version, together with the card
-    table's boss flags.  No watermark limits the state: a late payment
-    event is always applied.
+    nothing) and committed as the batch's version, together with the
+    per-account boss flags (small: one row per paying account), which
+    ``cards_with_flags`` applies to the card table.  No watermark limits
+    the state: a late payment event is always applied.
     """
-    profiles = read_table(spark, base, "profiles")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         parsed = B.parse_billing_events(batch).cache()
         state = previous_state(s, out_root, "provider_subscriptions", batch_id)
         new_state = B.reduce_subscription_state(parsed, state)
-        prev_cards = previous_state(s, out_root, "profiles", batch_id)
-        cards = prev_cards if prev_cards is not None else profiles
-        flags = B.boss_flag_changes(parsed)
+        flags = merge_flags(previous_state(s, out_root, "boss_flags", batch_id), B.boss_flag_changes(parsed))
         commit_batch(s, out_root, batch_id, {
             "provider_subscriptions": new_state,
-            "profiles": B.set_flags(cards, flags),
+            "boss_flags": flags,
             "billing_rejects": B.rejected_events(parsed),
         })
         parsed.unpersist()
@@ -65,3 +63,22 @@ def subscription_stream(spark: SparkSession, base: str, out_root: str, checkpoin
     if out is None:
         return spark.createDataFrame([], B.STATE_SCHEMA)
     return out.select(*B.STATE_COLUMNS)
+
+
+def merge_flags(prev: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Per account, the flag of its latest accepted event so far."""
+    if prev is None:
+        return changes
+    both = prev.unionByName(changes)
+    return both.groupBy("user_id").agg(F.max_by("is_boss", "last_seq").alias("is_boss"),
+                                       F.max("last_seq").alias("last_seq"))
+
+
+def cards_with_flags(spark: SparkSession, base: str, out_root: str) -> DataFrame:
+    """The card table with the stream's latest boss flags applied."""
+    from scanboard.sources.readers import read_table
+    from scanboard.sources.sinks import read_committed
+
+    profiles = read_table(spark, base, "profiles")
+    flags = read_committed(spark, out_root, "boss_flags")
+    return profiles if flags is None else B.set_flags(profiles, flags)

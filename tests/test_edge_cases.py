@@ -170,3 +170,22 @@ def test_vcard_escaping(spark):
     v = X.export_vcards(cards).collect()[0].vcard
     assert v.startswith("BEGIN:VCARD\r\nVERSION:3.0\r\nFN:x\r\n")
     assert "ORG:A\\,B\\;C\\\\D\r\n" in v and "TITLE:line1\\nline2\r\n" in v and v.endswith("END:VCARD\r\n")
+
+
+def test_resolve_slugs_from_links_and_case(spark):
+    from scanboard.operators.seats import resolve_slugs
+    from scanboard.sources.schemas import PORTAL_REQUESTS
+
+    cards = spark.createDataFrame([profile(id="Ana-1", user_id="u"), profile(id="ana-1", user_id="v"),
+                                   profile(id="a+b", user_id="w")], PROFILES)
+    reqs = spark.createDataFrame([
+        {"seq": 1, "action": "claim_employee", "target": "  ANA-1 ", "requested_at": datetime(2026, 1, 1)},
+        {"seq": 2, "action": "release_employee", "requested_at": datetime(2026, 1, 1),
+         "target": " https://cards.example/profile.html?id=a%2Bb&x=1 "},
+        {"seq": 3, "action": "claim_employee", "target": "https://cards.example/profile.html?id=a+b",
+         "requested_at": datetime(2026, 1, 1)},
+        {"seq": 4, "action": "claim_employee", "target": None, "requested_at": datetime(2026, 1, 1)},
+        {"seq": 5, "action": "set_company", "target": "ana-1", "requested_at": datetime(2026, 1, 1)},
+    ], PORTAL_REQUESTS)
+    got = {r.seq: (r.slug, r.profile_id) for r in resolve_slugs(reqs, cards).collect()}
+    assert got == {1: ("ANA-1", "Ana-1"), 2: ("a+b", "a+b"), 3: ("a+b", "a+b"), 4: (None, None)}

@@ -43,3 +43,13 @@ def test_subscription_stream_restart_equals_batch(spark, tmp_root):
     streamed = SB.subscription_stream(spark, feed_dir, out, ckpt, files_per_batch=1)
     batch = B.apply_billing_events(read_table(spark, src, "billing_events"))
     assert sorted(streamed.collect()) == sorted(batch.select(*B.STATE_COLUMNS).collect())
+
+
+def test_stream_boss_flags_equal_batch(spark, tmp_root):
+    src = data_dir("sf0.001")
+    out, ckpt = os.path.join(tmp_root, "out"), os.path.join(tmp_root, "ckpt")
+    SB.subscription_stream(spark, src, out, ckpt)
+    cards = SB.cards_with_flags(spark, src, out)
+    _, batch_cards = B.sync_boss_flags(B.parse_billing_events(read_table(spark, src, "billing_events")),
+                                       read_table(spark, src, "profiles"))
+    assert sorted(cards.select("id", "is_boss").collect()) == sorted(batch_cards.select("id", "is_boss").collect())
