@@ -21,27 +21,33 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     """Components of an undirected graph given as ``(src, dst)`` string edges.
 
     Returns ``(node, component)`` where ``component`` is the smallest node
-    of the component.  Every node on an edge appears once.
+    of the component.  Every node on an edge (other than a self-loop)
+    appears once.
     """
     spark = edges.sparkSession
     shared_dir(spark)
-    e = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    e = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()
+                                          & (F.col("src") != F.col("dst")))
     both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = both.checkpoint()
     labels = (both.groupBy(F.col("src").alias("node"))
               .agg(F.least(F.col("src"), F.min("dst")).alias("label"))).checkpoint()
     for _ in range(max_rounds):
-        pulled = (both.join(labels, both.dst == labels.node).select(both.src.alias("node"), labels.label))
-        merged = labels.unionByName(pulled).groupBy("node").agg(F.min("label").alias("label"))
+        pulled = (both.join(labels, both.dst == labels.node)
+                  .groupBy(both.src.alias("node")).agg(F.min(labels.label).alias("_cand")))
+        merged = (labels.join(pulled, "node", "left")
+                  .select("node", F.col("label").alias("_old"),
+                          F.least("label", F.coalesce("_cand", "label")).alias("label")))
         # Pointer jumping: adopt the label of one's label, halving chains.
         hop = merged.select(F.col("node").alias("_via"), F.col("label").alias("_hop"))
         new = (merged.join(hop, merged.label == hop._via, "left")
-               .select("node", F.least("label", F.coalesce("_hop", "label")).alias("label")))
+               .select("node", "_old", F.least("label", F.coalesce("_hop", "label")).alias("label"))
+               .withColumn("_changed", F.col("label") != F.col("_old")).drop("_old"))
         # Written out every round: the plan of a round refers to the
         # previous labels twice, so an uncut lineage would double each round.
         new = new.checkpoint()
-        changed = new.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
+        changed = new.where("_changed").limit(1).count()
+        labels = new.drop("_changed")
         if changed == 0:
             break
     else:
