@@ -102,6 +102,7 @@ def register_portal_views(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -
 def portal_sql_views(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Register the portal views and report each view's row count through SQL."""
     views = register_portal_views(spark, base, as_of)
+    register_sql_functions(spark)
     sql = " UNION ALL ".join(f"SELECT '{v}' AS view_name, count(*) AS row_count FROM {v}" for v in views)
     return spark.sql(sql)
 
@@ -172,3 +173,25 @@ def working_status(spark: SparkSession, base: str, at=DEFAULT_AS_OF, tz: str = "
     """Whether each card's owner is at work at ``at``."""
     ensure_utc(spark)
     return D.working_status(TableSet(spark, base).profiles, at, tz)
+
+
+# Scalar SQL functions for analysts, written in SQL so they run inside
+# Spark's code generation like any built-in expression.
+SQL_FUNCTIONS = {
+    "price_to_cents": (
+        "price STRING", "BIGINT",
+        "CASE WHEN try_cast(regexp_extract(price, '^\\\\s*([+-]?([0-9]+(\\\\.[0-9]*)?|\\\\.[0-9]+))', 1) AS DOUBLE) >= 0 "
+        "THEN CAST(floor(try_cast(regexp_extract(price, '^\\\\s*([+-]?([0-9]+(\\\\.[0-9]*)?|\\\\.[0-9]+))', 1) "
+        "AS DOUBLE) * 100 + 0.5) AS BIGINT) END"),
+    "annual_price_cents": ("monthly_cents BIGINT", "BIGINT", "monthly_cents * 11"),
+    "has_cyrillic": ("t STRING", "BOOLEAN", "t RLIKE '[\\\\x{0400}-\\\\x{04FF}]'"),
+    "is_active_subscription": ("status STRING, period_end TIMESTAMP, as_of TIMESTAMP", "BOOLEAN",
+                               "status = 'active' AND period_end > as_of"),
+}
+
+
+def register_sql_functions(spark: SparkSession) -> list[str]:
+    """Register the scalar helpers as temporary SQL functions."""
+    for name, (args, returns, body) in SQL_FUNCTIONS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({args}) RETURNS {returns} RETURN {body}")
+    return list(SQL_FUNCTIONS)
