@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from scanboard.operators.engagement import SAVE_CHANNEL
 from scanboard.sources.readers import read_table
-from scanboard.sources.sinks import read_committed
-from scanboard.streaming.common import commit_batch, merge_add, previous_state, read_stream, run_available
+from scanboard.streaming.common import commit_counts, read_counts, read_stream, run_available
 
 # Repeated deliveries of a scan or tap are identical rows, ingestion time
 # included, so they fall inside any window; two days bounds the state.
@@ -32,8 +31,9 @@ def weekly_windows_stream(spark: SparkSession, base: str, out_root: str, checkpo
     """Scans and leads per card and week (weeks open Monday 06:00 UTC).
 
     The stream counts each micro-batch's new facts per card and week and
-    adds them to the committed totals, so a row arriving after its week
-    was first reported still counts, in the week it belongs to.  Repeated
+    commits them as that batch's delta, compacted into totals every few
+    batches; a row arriving after its week was first reported still
+    counts, in the week it belongs to.  Repeated
     scan deliveries are removed by scan id; a restart resumes from the
     checkpoint and replays no batch twice.
     """
@@ -48,12 +48,10 @@ def weekly_windows_stream(spark: SparkSession, base: str, out_root: str, checkpo
         delta = (batch.groupBy("profile_id", week_opening("ts").alias("week_start"))
                  .agg(F.sum("is_scan").cast("bigint").alias("scans"),
                       F.sum(1 - F.col("is_scan")).cast("bigint").alias("leads")))
-        prev = previous_state(s, out_root, "weekly_counts", batch_id)
-        commit_batch(s, out_root, batch_id, {"weekly_counts": merge_add(prev, delta, ["profile_id", "week_start"],
-                                                                        ["scans", "leads"])})
+        commit_counts(s, out_root, batch_id, delta, ["profile_id", "week_start"], ["scans", "leads"], "weekly_counts")
 
     run_available(facts.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
-    out = read_committed(spark, out_root, "weekly_counts")
+    out = read_counts(spark, out_root, "weekly_counts", ["profile_id", "week_start"], ["scans", "leads"])
     if out is None:
         return spark.createDataFrame([], "profile_id string, week_start timestamp, scans bigint, leads bigint")
     return out
@@ -64,8 +62,9 @@ def live_counters(spark: SparkSession, base: str, out_root: str, checkpoint: str
     """Running scans, taps, contact saves and leads per card.
 
     Facts of unknown or null cards are dropped by a stream-static join to
-    the card table; each micro-batch's counts are added to the committed
-    totals.  Late rows count whenever they arrive.
+    the card table; each micro-batch's counts are committed as a delta and
+    compacted into totals every few batches.  Late rows count whenever
+    they arrive.
     """
     cards = read_table(spark, base, "profiles").select(F.col("id").alias("profile_id"))
     zero = F.lit(0).cast("bigint")
@@ -83,11 +82,10 @@ def live_counters(spark: SparkSession, base: str, out_root: str, checkpoint: str
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         delta = batch.groupBy("profile_id").agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
-        prev = previous_state(s, out_root, "card_counters", batch_id)
-        commit_batch(s, out_root, batch_id, {"card_counters": merge_add(prev, delta, ["profile_id"], cols)})
+        commit_counts(s, out_root, batch_id, delta, ["profile_id"], cols, "card_counters")
 
     run_available(facts.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
-    out = read_committed(spark, out_root, "card_counters")
+    out = read_counts(spark, out_root, "card_counters", ["profile_id"], cols)
     if out is None:
         return spark.createDataFrame([], "profile_id string, scans bigint, taps bigint, saves bigint, leads bigint")
     return out

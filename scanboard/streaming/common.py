@@ -61,3 +61,54 @@ def run_available(query_builder, timeout_s: int = 900) -> None:
         raise TimeoutError("stream did not finish the available input in time")
     if q.exception() is not None:
         raise q.exception()
+
+
+# Totals are compacted every this many micro-batches; in between, each
+# batch writes only its own counts.
+COMPACT_EVERY = 16
+
+
+def _versions_with(spark: SparkSession, root: str, table: str) -> list[str]:
+    from scanboard.session import path_exists
+    from scanboard.sources.sinks import version_path
+
+    return [v for v in committed_versions(spark, root) if path_exists(spark, version_path(root, table, v))]
+
+
+def commit_counts(spark: SparkSession, root: str, batch_id: int, delta: DataFrame, keys: list[str],
+                  cols: list[str], table: str, compact_every: int | None = None) -> None:
+    """Commit a micro-batch's counts as its own delta; every
+    ``compact_every`` batches also fold all deltas since the last compacted
+    totals into new totals.  A replayed batch rewrites the same versions."""
+    tables = {f"{table}_delta": delta}
+    every = compact_every or COMPACT_EVERY
+    if (batch_id + 1) % every == 0:
+        tables[table] = _fold_counts(spark, root, table, keys, cols, upto=batch_version(batch_id), extra=delta)
+    commit_batch(spark, root, batch_id, tables)
+
+
+def _fold_counts(spark: SparkSession, root: str, table: str, keys: list[str], cols: list[str],
+                 upto: str | None = None, extra: DataFrame | None = None) -> DataFrame | None:
+    from scanboard.sources.sinks import version_path
+
+    totals_versions = [v for v in _versions_with(spark, root, table) if upto is None or v < upto]
+    base_version = totals_versions[-1] if totals_versions else None
+    parts = []
+    if base_version is not None:
+        parts.append(spark.read.parquet(version_path(root, table, base_version)))
+    for v in _versions_with(spark, root, f"{table}_delta"):
+        if (base_version is None or v > base_version) and (upto is None or v < upto):
+            parts.append(spark.read.parquet(version_path(root, f"{table}_delta", v)))
+    if extra is not None:
+        parts.append(extra)
+    if not parts:
+        return None
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
+
+
+def read_counts(spark: SparkSession, root: str, table: str, keys: list[str], cols: list[str]) -> DataFrame | None:
+    """Current totals: the last compacted totals plus every later delta."""
+    return _fold_counts(spark, root, table, keys, cols)

@@ -53,3 +53,34 @@ def test_stream_boss_flags_equal_batch(spark, tmp_root):
     _, batch_cards = B.sync_boss_flags(B.parse_billing_events(read_table(spark, src, "billing_events")),
                                        read_table(spark, src, "profiles"))
     assert sorted(cards.select("id", "is_boss").collect()) == sorted(batch_cards.select("id", "is_boss").collect())
+
+
+def test_live_counters_restart_and_compaction(spark, tmp_root):
+    from scanboard.streaming import activity, common
+    from tests.conftest import duck, norm_rows
+    from scanboard.plans.streams import LIVE_COUNTERS_SQL
+
+    src = data_dir("sf0.001")
+    feed = os.path.join(tmp_root, "feed")
+    for name in ("scans", "card_taps", "leads"):
+        os.makedirs(os.path.join(feed, name))
+    shutil.copy(os.path.join(src, "profiles.parquet"), os.path.join(feed, "profiles.parquet"))
+    tables = {n: pq.read_table(os.path.join(src, f"{n}.parquet")) for n in ("scans", "card_taps", "leads")}
+    order = {"scans": "received_at", "card_taps": "tapped_at", "leads": "created_at"}
+    parts = 3
+    out, ckpt = os.path.join(tmp_root, "out"), os.path.join(tmp_root, "ckpt")
+    old = common.COMPACT_EVERY
+    common.COMPACT_EVERY = 2
+    try:
+        for i in range(parts):
+            for n, t in tables.items():
+                t = t.sort_by(order[n])
+                step = (t.num_rows + parts - 1) // parts
+                pq.write_table(t.slice(i * step, step), os.path.join(feed, n, f"part-{i}.parquet"))
+            # Stop after each part; the next run resumes from the checkpoint.
+            got = activity.live_counters(spark, feed, out, ckpt, files_per_batch=1)
+        compacted = os.listdir(os.path.join(out, "card_counters"))
+    finally:
+        common.COMPACT_EVERY = old
+    assert compacted
+    assert norm_rows(got.collect()) == norm_rows(duck(src).sql(LIVE_COUNTERS_SQL).fetchall())
