@@ -308,3 +308,17 @@ def test_digest_outbox_bodies(spark, folder):
             want[pid] = f"owner_email={form(r.email)}&name={form(name)}&scans={r.scans}&leads={r.leads}"
     got = {r.profile_id: r.body for r in engagement.weekly_digest_outbox(spark, data_dir(folder)).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", folders())
+def test_reject_summary(spark, folder):
+    events = {e["seq"]: e for e in rows(folder, "billing_events")}
+    want = {}
+    for seq, p in parse_model(list(events.values())).items():
+        if p["code"] != "ok":
+            key = (utc(events[seq]["received_at"]).date(), p["type"], p["code"])
+            n, lo, hi = want.get(key, (0, seq, seq))
+            want[key] = (n + 1, min(lo, seq), max(hi, seq))
+    got = {(r.day, r.type, r.code): (r.events, r.first_seq, r.last_seq)
+           for r in billing.billing_reject_summary(spark, data_dir(folder)).collect()}
+    assert got == want
