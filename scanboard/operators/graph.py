@@ -15,14 +15,40 @@ from pyspark.sql import functions as F
 from scanboard.session import shared_dir
 
 MAX_ROUNDS = 64
+# Graphs with at most this many distinct edges are labelled in one pass on
+# the driver (a few MB); larger ones by label propagation on the cluster.
+LOCAL_EDGE_LIMIT = 50_000
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _label_locally(spark, rows) -> DataFrame:
+    """Union-find over a small, size-checked edge list."""
+    parent: dict[str, str] = {}
+
+    def find(x: str) -> str:
+        parent.setdefault(x, x)
+        root = x
+        while parent[root] != root:
+            root = parent[root]
+        while parent[x] != root:
+            parent[x], x = root, parent[x]
+        return root
+
+    for src, dst in rows:
+        a, b = find(src), find(dst)
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+    return spark.createDataFrame([(n, find(n)) for n in parent], "node string, component string")
+
+
+def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS,
+                         local_edge_limit: int = LOCAL_EDGE_LIMIT) -> DataFrame:
     """Components of an undirected graph given as ``(src, dst)`` string edges.
 
     Returns ``(node, component)`` where ``component`` is the smallest node
     of the component.  Every node on an edge (other than a self-loop)
-    appears once.
+    appears once.  A graph of at most ``local_edge_limit`` distinct edges
+    (counted first) is labelled on the driver in one pass; a larger one by
+    label propagation on the cluster.
     """
     spark = edges.sparkSession
     shared_dir(spark)
@@ -30,6 +56,8 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
                                           & (F.col("src") != F.col("dst")))
     both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = both.checkpoint()
+    if both.count() <= 2 * local_edge_limit:
+        return _label_locally(spark, [(r.src, r.dst) for r in both.collect()])
     labels = (both.groupBy(F.col("src").alias("node"))
               .agg(F.least(F.col("src"), F.min("dst")).alias("label"))).checkpoint()
     for _ in range(max_rounds):
