@@ -43,10 +43,19 @@ def requests_of(requests: DataFrame, action: str) -> DataFrame:
     return requests.where(F.col("action") == action)
 
 
-def row_number_by(df: DataFrame, partition_cols: list[str], order: list[Column], name: str = "position") -> DataFrame:
+# Largest group a ranking window may sort in one task.
+MAX_WINDOW_GROUP_ROWS = 2_000_000
+
+
+def row_number_by(df: DataFrame, partition_cols: list[str], order: list[Column], name: str = "position",
+                  max_window_rows: int = MAX_WINDOW_GROUP_ROWS) -> DataFrame:
     """1-based row numbers within each group of ``partition_cols`` in
     ``order``, without putting a whole group (or the whole table) in one task.
 
+    The largest group is measured first.  Groups within
+    ``max_window_rows`` are numbered by a plain window, one task per group;
+    otherwise the distributed numbering below runs.
+
     Rows are range-partitioned and sorted on ``(partition_cols, order)``, so
     a very large group spreads over several partitions.  Each row's index
     inside its partition comes from ``monotonically_increasing_id``; the
@@ -54,6 +63,16 @@ def row_number_by(df: DataFrame, partition_cols: list[str], order: list[Column],
     over that small table, and joined back.  ``order`` must be a total
     order (end it with a unique key).
     """
+    spark = df.sparkSession
+    if partition_cols:
+        largest = df.groupBy(*partition_cols).count().agg(F.max("count")).collect()[0][0] or 0
+        if largest <= max_window_rows:
+            w = Window.partitionBy(*partition_cols).orderBy(*order)
+            return df.withColumn(name, F.row_number().over(w))
+    return _distributed_row_number(df, partition_cols, order, name)
+
+
+def _distributed_row_number(df: DataFrame, partition_cols: list[str], order: list[Column], name: str) -> DataFrame:
     spark = df.sparkSession
     keys = [F.col(c) for c in partition_cols] + list(order)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -271,9 +271,14 @@ def team_summary(admins: DataFrame, subs: DataFrame, profiles: DataFrame, scans:
 
     viewers = entitled_admins(admins, subs, as_of) if gated else admins
     viewers = viewers.select(F.col("user_id").alias("viewer_id"), "company_id")
-    cards = card_totals(profiles.where(F.col("company_id").isNotNull()), scans, leads)
-    cards = cards.join(viewers.select("company_id").distinct(), "company_id", "left_semi")
-    cards = row_number_by(cards, ["company_id"], [F.asc_nulls_last("name"), F.asc("profile_id")])
+    members = (profiles.where(F.col("company_id").isNotNull())
+               .join(viewers.select("company_id").distinct(), "company_id", "left_semi"))
+    # Positions depend on names only, so they are computed on a light
+    # projection; the lifetime counts join them by card id.
+    order = members.select("company_id", F.col("id").alias("profile_id"), "name")
+    order = row_number_by(order, ["company_id"], [F.asc_nulls_last("name"), F.asc("profile_id")])
+    totals = card_totals(members, scans, leads).drop("company_id", "name")
+    cards = order.join(totals, "profile_id", "inner")
     return viewers.join(cards, "company_id", "inner").select(
         "viewer_id", "company_id", "profile_id", "name", "title", "avatar_url", "scans", "saves", "leads", "position")
 

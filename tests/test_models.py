@@ -114,7 +114,10 @@ def test_distributed_row_number_matches_sort(spark):
     # One group holds most rows, as a very large company would.
     rows = [("big" if rnd.random() < 0.7 else f"g{rnd.randrange(5)}", rnd.randrange(50), f"id{i:04d}") for i in range(600)]
     df = spark.createDataFrame(rows, "grp string, v int, id string")
-    got = {r.id: r.position for r in row_number_by(df, ["grp"], [F.desc("v"), F.asc("id")]).collect()}
+    # Forced onto the distributed path, and through the per-group window.
+    got = {r.id: r.position for r in row_number_by(df, ["grp"], [F.desc("v"), F.asc("id")], max_window_rows=0).collect()}
+    windowed = {r.id: r.position for r in row_number_by(df, ["grp"], [F.desc("v"), F.asc("id")]).collect()}
+    assert windowed == got
     want = {}
     for g in {r[0] for r in rows}:
         ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
