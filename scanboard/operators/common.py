@@ -99,9 +99,12 @@ def _distributed_row_number(df: DataFrame, partition_cols: list[str], order: lis
 
 
 def gap_sessions(df: DataFrame, key_cols: list[str], ts_col: str, tie_cols: list[str], gap_micros: int,
-                 name: str = "session_no") -> DataFrame:
+                 name: str = "session_no", max_window_rows: int = MAX_WINDOW_GROUP_ROWS) -> DataFrame:
     """Number gap-separated sessions per key, exactly, without one task per key.
 
+    When the largest key holds at most ``max_window_rows`` rows, a window
+    per key does it; otherwise the distributed scan below runs.
+
     Rows of a key sorted by ``(ts_col, *tie_cols)`` start a new session when
     more than ``gap_micros`` passed since the previous row.  Rows are
     range-partitioned on the full sort key, so a key holding a third of all
@@ -113,6 +116,14 @@ def gap_sessions(df: DataFrame, key_cols: list[str], ts_col: str, tie_cols: list
     ``_new`` (1 where a session starts).
     """
     spark = df.sparkSession
+    largest = df.groupBy(*key_cols).count().agg(F.max("count")).collect()[0][0] or 0
+    if largest <= max_window_rows:
+        w = Window.partitionBy(*key_cols).orderBy(F.col(ts_col), *[F.col(c) for c in tie_cols])
+        us = F.unix_micros(F.col(ts_col))
+        gap = us - F.lag(us).over(w)
+        out = df.withColumn("_new", F.when(gap.isNull() | (gap > gap_micros), 1).otherwise(0))
+        return out.withColumn(name, F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+                              .cast("long"))
     from scanboard.session import shared_dir
 
     shared_dir(spark)

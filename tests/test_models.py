@@ -155,7 +155,10 @@ def test_gap_sessions_match_sequential_scan(spark):
         t[key] = t.get(key, base) + timedelta(seconds=step)
         rows.append((key, t[key], i))
     df = spark.createDataFrame(rows, "k string, ts timestamp, i int")
-    got = {r.i: r.session_no for r in gap_sessions(df, ["k"], "ts", ["i"], 30 * 60 * 1_000_000).collect()}
+    got = {r.i: r.session_no for r in gap_sessions(df, ["k"], "ts", ["i"], 30 * 60 * 1_000_000,
+                                                   max_window_rows=0).collect()}
+    windowed = {r.i: r.session_no for r in gap_sessions(df, ["k"], "ts", ["i"], 30 * 60 * 1_000_000).collect()}
+    assert windowed == got
     want = {}
     for key in {r[0] for r in rows}:
         prev, no = None, 0
