@@ -24,9 +24,16 @@ def read_table(spark: SparkSession, base: str, name: str, columns: list[str] | N
 
 
 class TableSet:
-    """Lazily opened tables of one folder, each read once per job."""
+    """Lazily opened tables of one folder, each read once per job.
+
+    Opening a folder pins the session time zone to UTC: stored instants
+    and ``as_of`` literals are UTC, and local views name their zone.
+    """
 
     def __init__(self, spark: SparkSession, base: str):
+        from scanboard.session import ensure_utc
+
+        ensure_utc(spark)
         self.spark = spark
         self.base = base
 

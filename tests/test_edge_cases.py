@@ -189,3 +189,16 @@ def test_resolve_slugs_from_links_and_case(spark):
     ], PORTAL_REQUESTS)
     got = {r.seq: (r.slug, r.profile_id) for r in resolve_slugs(reqs, cards).collect()}
     assert got == {1: ("ANA-1", "Ana-1"), 2: ("a+b", "a+b"), 3: ("a+b", "a+b"), 4: (None, None)}
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from scanboard.plans import engagement
+    from tests.conftest import data_dir
+
+    d = data_dir("sf0.001")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        shifted = sorted(tuple(r) for r in engagement.scan_heatmap(spark, d).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == sorted(tuple(r) for r in engagement.scan_heatmap(spark, d).collect())
