@@ -80,10 +80,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per context).
 
-    Grouped-map jobs run library functions on the executors; a cluster
-    installs the package there, and otherwise it is shipped as a zip.
+    Grouped-map jobs run library functions on the executors.  The package
+    is zipped in memory, written once to the shared folder under a name
+    derived from its content, and added to the context from there.
     """
+    import hashlib
     import importlib.util
+    import io
     import os
     import zipfile
 
@@ -92,13 +95,21 @@ def ship_package(spark: SparkSession) -> None:
         return
     pkg_dir = os.path.dirname(os.path.abspath(importlib.util.find_spec("scanboard").origin))
     root = os.path.dirname(pkg_dir)
-    fd, zpath = tempfile.mkstemp(prefix="scanboard-", suffix=".zip")
-    os.close(fd)
-    with zipfile.ZipFile(zpath, "w") as z:
-        for folder, _, files in os.walk(pkg_dir):
-            for f in files:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        for folder, _, files in sorted(os.walk(pkg_dir)):
+            for f in sorted(files):
                 if f.endswith(".py") or f.endswith(".sql"):
                     full = os.path.join(folder, f)
-                    z.write(full, os.path.relpath(full, root))
-    sc.addPyFile(zpath)
+                    info = zipfile.ZipInfo(os.path.relpath(full, root), date_time=(1980, 1, 1, 0, 0, 0))
+                    with open(full, "rb") as fh:
+                        z.writestr(info, fh.read())
+    data = buf.getvalue()
+    path = f"{shared_dir(spark).rstrip('/')}/pyfiles/scanboard-{hashlib.sha256(data).hexdigest()[:16]}.zip"
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        out = fs.create(jpath, True)
+        out.write(bytearray(data))
+        out.close()
+    sc.addPyFile(path)
     sc._scanboard_shipped = True
