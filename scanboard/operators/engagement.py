@@ -8,8 +8,6 @@ different facts never multiply one another.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -253,10 +251,6 @@ def scan_heatmap(profiles: DataFrame, scans: DataFrame, tz: str = "Europe/Sofia"
             .select("company_id", F.col("weekday").cast("int"), F.col("hour").cast("int"), "scans"))
 
 
-def default_as_of() -> datetime:
-    return datetime.fromisoformat(DEFAULT_AS_OF)
-
-
 def team_summary(admins: DataFrame, subs: DataFrame, profiles: DataFrame, scans: DataFrame, leads: DataFrame,
                  as_of=DEFAULT_AS_OF, gated: bool = True) -> DataFrame:
     """The company portal for every admin at once.

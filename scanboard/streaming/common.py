@@ -39,15 +39,6 @@ def previous_state(spark: SparkSession, root: str, table: str, batch_id: int) ->
     return None
 
 
-def merge_add(prev: DataFrame | None, delta: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-    """Totals plus a batch's counts, per key."""
-    if prev is None:
-        return delta
-    j = prev.alias("p").join(delta.alias("d"), keys, "full_outer")
-    return j.select(*keys, *[(F.coalesce(F.col(f"p.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0)))
-                             .cast("bigint").alias(c) for c in cols])
-
-
 def commit_batch(spark: SparkSession, root: str, batch_id: int, tables: dict[str, DataFrame]) -> None:
     commit_tables(spark, root, batch_version(batch_id), tables)
 
