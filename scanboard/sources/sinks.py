@@ -70,9 +70,11 @@ def write_csv_by(df: DataFrame, path: str, partition_col: str) -> None:
     """UTF-8 CSV with a header, one folder per value of ``partition_col``.
 
     Fields holding the delimiter, quotes or line breaks are quoted, and
-    quotes inside are doubled, so spreadsheets read them back intact.
+    quotes inside are doubled, so spreadsheets read them back intact;
+    leading and trailing white space is kept (the writer trims it by default).
     """
     (df.write.mode("overwrite").partitionBy(partition_col)
        .option("header", True).option("encoding", "UTF-8")
        .option("quote", '"').option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
