@@ -48,3 +48,20 @@ def test_lead_export_csv_round_trips(spark, tmp_root):
     for lead_id, r in rows.items():
         # Messages with commas, quotes and line breaks come back intact; empty and null both read as empty.
         assert seen[lead_id] == (r.company_id, r.client_message or "")
+
+
+def test_one_file_per_card(spark, tmp_root):
+    from scanboard.plans import text
+
+    d = data_dir("sf0.001")
+    vdir, pdir = os.path.join(tmp_root, "vcards"), os.path.join(tmp_root, "previews")
+    cards = {r.profile_id: r.vcard for r in text.export_vcards(spark, d, out_path=vdir).collect()}
+    docs = {r.profile_id: r.html for r in text.render_previews(spark, d, out_path=pdir).collect()}
+    for folder, expected, sep in ((vdir, cards, ""), (pdir, docs, "\n")):
+        written = {}
+        for path in glob.glob(os.path.join(folder, "profile_id=*", "part-*")):
+            pid = os.path.basename(os.path.dirname(path)).split("=", 1)[1]
+            with open(path, encoding="utf-8", newline="") as f:
+                written.setdefault(pid, []).append(f.read())
+        assert {k: len(v) for k, v in written.items()} == {k: 1 for k in expected}
+        assert {k: v[0] for k, v in written.items()} == {k: v + sep for k, v in expected.items()}
