@@ -322,3 +322,45 @@ def test_reject_summary(spark, folder):
     got = {(r.day, r.type, r.code): (r.events, r.first_seq, r.last_seq)
            for r in billing.billing_reject_summary(spark, data_dir(folder)).collect()}
     assert got == want
+
+
+def test_activation_rows_are_stable_and_flag_bosses(spark):
+    from scanboard.operators import subscriptions as S
+    from scanboard.sources.readers import TableSet
+
+    t = TableSet(spark, data_dir("sf0.001"))
+    out1, subs1, cards1 = S.activate_subscriptions(t.portal_requests, t.profiles, t.subscriptions)
+    out2, subs2, _ = S.activate_subscriptions(t.portal_requests, t.profiles, t.subscriptions)
+    ok = out1.where("ok").count()
+    assert subs1.count() == t.subscriptions.count() + ok
+    assert sorted(r.id for r in subs1.collect()) == sorted(r.id for r in subs2.collect())
+    bosses = {r.boss_user_id for r in t.portal_requests.join(out1.where("ok"), "seq").collect()}
+    flagged = {r.user_id for r in cards1.where("is_boss").collect()}
+    assert bosses <= flagged
+
+
+@pytest.mark.parametrize("folder", folders())
+def test_offers_table_after_requests(spark, folder):
+    from scanboard.operators.admin import set_business_offers
+    from scanboard.sources.readers import TableSet
+
+    t = TableSet(spark, data_dir(folder))
+    _, offers = set_business_offers(t.portal_requests, t.business_offers)
+    want = {o["company_id"]: dict(o) for o in rows(folder, "business_offers")}
+    for r in sorted(rows(folder, "portal_requests"), key=lambda r: r["seq"]):
+        if r["action"] != "set_offer" or not is_admin(r["caller_email"]) or r["company_id"] is None:
+            continue
+        if r["seats"] is None or r["seats"] <= 0:
+            continue
+        m = re.match(r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))", r["price_eur"] or "")
+        amount = float(m.group(1)) if m else None
+        if amount is None or amount < 0:
+            continue
+        label = r["label"].strip() if r["label"] is not None else None
+        prev = want.get(r["company_id"])
+        want[r["company_id"]] = dict(
+            company_id=r["company_id"], seats=r["seats"], monthly_price_cents=int((amount * 100 + 0.5) // 1),
+            trial=True if r["trial"] is None else r["trial"], label=label or None,
+            created_at=prev["created_at"] if prev else r["requested_at"], updated_at=r["requested_at"])
+    got = {r["company_id"]: r for r in as_dicts(offers)}
+    assert got == {k: {c: utc(v) if isinstance(v, datetime) else v for c, v in w.items()} for k, w in want.items()}

@@ -13,8 +13,9 @@ from tests.conftest import data_dir
 AS_OF = "2026-02-02 00:00:00"
 
 
-def sequential_seats(requests, cards, subs_active_seats, caller_company):
-    """A direct transcription of the claim and release rules, one request at a time."""
+def sequential_seats(requests, cards, subs_active_seats, caller_company, final=None):
+    """A direct transcription of the claim and release rules, one request at a time.
+    With ``final`` (a dict), it also receives every card's manager at the end."""
     parent = {c["id"]: c["parent_boss_id"] for c in cards}
     by_lower = {}
     for c in sorted(cards, key=lambda c: c["id"]):
@@ -58,6 +59,8 @@ def sequential_seats(requests, cards, subs_active_seats, caller_company):
                 out[r["seq"]] = "ok"
             else:
                 out[r["seq"]] = "not_in_team"
+    if final is not None:
+        final.update(parent)
     return out
 
 
@@ -76,8 +79,14 @@ def test_seat_fold_matches_sequential_model(spark):
     company = {}
     for c in sorted(cards, key=lambda c: c["id"]):
         company.setdefault(c["user_id"], c["company_id"])
-    want = sequential_seats(requests, cards, active, company)
+    final = {}
+    want = sequential_seats(requests, cards, active, company, final)
     assert got == want
+    from scanboard.operators.seats import apply_seat_outcomes
+
+    outcomes = apply_seat_requests(req, prof, subs, AS_OF)
+    new = {r.id: r.parent_boss_id for r in apply_seat_outcomes(prof, outcomes).collect()}
+    assert new == final
 
 
 def test_components_match_union_find(spark):
