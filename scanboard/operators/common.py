@@ -149,3 +149,13 @@ def gap_sessions(df: DataFrame, key_cols: list[str], ts_col: str, tie_cols: list
     t = t.join(starts.drop("_starts"), ["_pid", *key_cols], "left")
     return (t.withColumn(name, (F.col("_offset") + F.col("_local_no")).cast("long"))
             .drop("_pid", "_seq", "_prev", "_us", "_carry", "_local_no", "_offset"))
+
+
+def ordered_listing(df: DataFrame, order: list[Column], per: list[str] | None = None, limit: int | None = None,
+                    name: str = "position") -> DataFrame:
+    """Rows numbered in ``order`` (within each ``per`` group), optionally
+    keeping the first ``limit`` of each group.  Use ``asc_nulls_last`` /
+    ``desc_nulls_first`` to sort nulls the way a database does by default.
+    """
+    out = row_number_by(df, per or [], order, name)
+    return out.where(F.col(name) <= limit) if limit is not None else out

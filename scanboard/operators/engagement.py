@@ -139,13 +139,14 @@ def team_kpis(profiles: DataFrame, scans: DataFrame, leads: DataFrame) -> DataFr
                  F.sum("saves").alias("saves"), F.sum("leads").alias("leads")))
 
 
-def leaderboard(profiles: DataFrame, leads: DataFrame) -> DataFrame:
+def leaderboard(profiles: DataFrame, leads: DataFrame, k: int | None = None) -> DataFrame:
     """Cards of each company ranked by lifetime leads; ties share a rank.
 
     A card's rank is 1 plus the number of cards of its company with
     strictly more leads.  That comes from a small table of card counts per
     (company, lead count) with a running sum, joined back on both keys, so
-    no task ever has to sort a whole company.
+    no task ever has to sort a whole company.  ``k`` keeps ranks up to k
+    (a top-k report; ties at the boundary are all kept).
     """
     from pyspark.sql import Window
 
@@ -154,6 +155,8 @@ def leaderboard(profiles: DataFrame, leads: DataFrame) -> DataFrame:
     levels = t.groupBy("company_id", "leads").agg(F.count(F.lit(1)).alias("_n"))
     above = Window.partitionBy("company_id").orderBy(F.desc("leads")).rowsBetween(Window.unboundedPreceding, -1)
     levels = levels.withColumn("rank", (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int"))
+    if k is not None:
+        levels = levels.where(F.col("rank") <= k)
     return t.join(levels.select("company_id", "leads", "rank"), ["company_id", "leads"]).select(
         "company_id", "profile_id", "leads", "rank")
 

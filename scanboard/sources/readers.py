@@ -13,13 +13,19 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str, columns: list[str] | None = None) -> DataFrame:
+def read_table(spark: SparkSession, base: str, name: str, columns: list[str] | None = None,
+               filters: dict[str, object] | None = None) -> DataFrame:
     """Read one stored table with its declared schema.
 
-    Selecting columns here (or later) lets the Parquet scan read only those
-    columns; filters placed on the result reach the scan as pushed filters.
+    ``filters`` are equality conditions (column to value).  They and the
+    selected ``columns`` reach the Parquet scan as pushed filters and a
+    pruned read schema.
     """
+    from pyspark.sql import functions as F
+
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+    for col, value in (filters or {}).items():
+        df = df.where(F.col(col).isNull() if value is None else F.col(col) == F.lit(value))
     return df.select(*columns) if columns else df
 
 

@@ -202,3 +202,25 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert shifted == sorted(tuple(r) for r in engagement.scan_heatmap(spark, d).collect())
+
+
+def test_listing_helpers(spark):
+    from scanboard.operators.common import ordered_listing
+    from scanboard.operators.text import load_translations
+    from scanboard.sources.readers import read_table
+    from tests.conftest import data_dir
+
+    df = spark.createDataFrame([("a", 3, "x"), ("a", 1, "y"), ("a", None, "z"), ("b", 2, "w")],
+                               "g string, v int, id string")
+    got = sorted((r.g, r.id, r.position) for r in ordered_listing(df, [F.asc_nulls_last("v"), F.asc("id")],
+                                                                  per=["g"], limit=2).collect())
+    assert got == [("a", "x", 2), ("a", "y", 1), ("b", "w", 1)]
+    whole = sorted((r.id, r.position) for r in ordered_listing(df, [F.desc_nulls_first("v"), F.asc("id")]).collect())
+    assert whole == [("w", 3), ("x", 2), ("y", 4), ("z", 1)]
+    book = read_table(spark, data_dir("sf0.001"), "phrasebook")
+    dictionary, patterns = load_translations(book)
+    assert dictionary.count() + patterns.count() == book.count()
+    en = read_table(spark, data_dir("sf0.001"), "phrasebook", columns=["source"], filters={"lang": "en", "kind": "pattern"})
+    assert en.count() == patterns.where("lang = 'en'").count()
+    board = E.leaderboard(read_table(spark, data_dir("sf0.001"), "profiles"), read_table(spark, data_dir("sf0.001"), "leads"), k=1)
+    assert board.where("rank > 1").count() == 0 and board.count() > 0
