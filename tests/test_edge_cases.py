@@ -224,3 +224,27 @@ def test_listing_helpers(spark):
     assert en.count() == patterns.where("lang = 'en'").count()
     board = E.leaderboard(read_table(spark, data_dir("sf0.001"), "profiles"), read_table(spark, data_dir("sf0.001"), "leads"), k=1)
     assert board.where("rank > 1").count() == 0 and board.count() > 0
+
+
+def test_segment_localisation_rules(spark):
+    phrasebook = spark.createDataFrame([
+        ("en", "exact", None, "Контакти", "Contacts"),
+        ("en", "exact", None, "Имейл", "Email"),
+        ("en", "exact", None, "Описание", "Description"),
+        ("en", "pattern", 1, "^(\\d+) сканирания$", "$1 scans"),
+    ], "lang string, kind string, priority int, source string, target string")
+    seg = spark.createDataFrame([
+        (1, 0, "text", None, ["body", "p"], False, "  Контакти\n"),
+        (1, 1, "text", None, ["body", "pre"], False, "Контакти"),
+        (1, 2, "text", None, ["body", "div"], True, "Контакти"),
+        (1, 3, "attribute", "placeholder", ["body", "textarea"], False, "Имейл"),
+        (1, 4, "attribute", "href", ["body", "a"], False, "Имейл"),
+        (1, 5, "text", None, ["body", "p"], False, "Contacts"),
+        (1, 6, "description", None, ["head"], False, "Описание"),
+        (1, 7, "text", None, ["body", "span"], False, "12 сканирания"),
+        (1, 8, "text", None, ["body", "p"], False, "   "),
+    ], "page_id bigint, position int, kind string, attribute string, ancestors array<string>, opt_out boolean, "
+       "text string")
+    got = {r.position: r.translated for r in X.localize_segments(seg, phrasebook, "en").collect()}
+    assert got == {0: "  Contacts\n", 1: "Контакти", 2: "Контакти", 3: "Email", 4: "Имейл", 5: "Contacts",
+                   6: "Description", 7: "12 scans", 8: "   "}
