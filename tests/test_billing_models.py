@@ -233,7 +233,7 @@ def test_operator_requests(spark, folder):
             n_subs = n_adm = 0
             if code == "ok":
                 deleted.add(r["target"])
-                owner = card["user_id"]
+                owner = r["boss_user_id"]
                 if owner not in owners_gone:
                     owners_gone.add(owner)
                     n_subs = sum(1 for s in subs if s["boss_user_id"] == owner)
