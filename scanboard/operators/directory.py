@@ -151,7 +151,7 @@ def working_status(profiles: DataFrame, at, tz: str = "Europe/Sofia") -> DataFra
     start = F.get_json_object(wh, "$.from")
     end = F.get_json_object(wh, "$.to")
     well_formed = (days_json.rlike(_DAYS_LIST) & start.rlike(_HHMM) & end.rlike(_HHMM)
-                   & F.trim(wh).startswith("{"))
+                   & F.trim(wh).startswith("{") & F.trim(wh).endswith("}"))
     days = F.from_json(days_json, "array<int>")
     local = local_ts(ts_lit(at), tz)
     dow = F.dayofweek(local)  # 1 Sunday .. 7 Saturday

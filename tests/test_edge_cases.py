@@ -248,3 +248,24 @@ def test_segment_localisation_rules(spark):
     got = {r.position: r.translated for r in X.localize_segments(seg, phrasebook, "en").collect()}
     assert got == {0: "  Contacts\n", 1: "Контакти", 2: "Контакти", 3: "Email", 4: "Имейл", 5: "Contacts",
                    6: "Description", 7: "12 scans", 8: "   "}
+
+
+def test_working_hours_validation(spark):
+    from scanboard.operators.directory import working_status
+
+    rows = [
+        ("ok", True, '{"days": [1], "from": "00:00", "to": "23:59"}'),
+        ("junk", True, '{"days": [1], "from": "00:00", "to": "23:59"} x'),
+        ("bad_day", True, '{"days": [8], "from": "00:00", "to": "23:59"}'),
+        ("bad_hour", True, '{"days": [1], "from": "24:00", "to": "23:59"}'),
+        ("text_day", True, '{"days": ["1"], "from": "00:00", "to": "23:59"}'),
+        ("off", False, '{"days": [1], "from": "00:00", "to": "23:59"}'),
+        ("list", True, '[1, 2]'),
+        ("overnight", True, '{"days": [7], "from": "22:00", "to": "03:00"}'),
+    ]
+    cards = spark.createDataFrame([profile(id=i, user_id="u", hours_enabled=on, working_hours=w) for i, on, w in rows],
+                                  PROFILES)
+    # 2026-02-02 00:00 UTC is Monday 02:00 in Sofia: inside Sunday's overnight range.
+    got = {r.profile_id: r.status for r in working_status(cards, "2026-02-02 00:00:00").collect()}
+    assert got == {"ok": "open", "junk": None, "bad_day": None, "bad_hour": None, "text_day": None, "off": None,
+                   "list": None, "overnight": "open"}
