@@ -108,12 +108,26 @@ def digest_outbox(stats: DataFrame, preview: bool = False) -> DataFrame:
                        scans.alias("scans"), leads.alias("leads"), body.alias("body"))
 
 
-def digest_summary(stats: DataFrame) -> DataFrame:
-    """Counters of a digest run: cards considered, digests queued, skipped."""
+def digest_summary(stats: DataFrame, receipts: DataFrame | None = None) -> DataFrame:
+    """Counters of a digest run: cards considered, digests queued, skipped.
+
+    With delivery ``receipts (profile_id, delivered)`` it also counts sent
+    and failed digests from them (a queued digest without a receipt is
+    neither).
+    """
     queued = ((F.coalesce("scans", F.lit(0)) + F.coalesce("leads", F.lit(0)) > 0)
               & F.col("email").isNotNull() & (F.col("email") != ""))
-    return (stats.agg(F.count(F.lit(1)).alias("profiles"), F.count_if(queued).alias("queued"))
+    base = (stats.agg(F.count(F.lit(1)).alias("profiles"), F.count_if(queued).alias("queued"))
             .select("profiles", "queued", (F.col("profiles") - F.col("queued")).alias("skipped")))
+    if receipts is None:
+        return base
+    r = receipts.groupBy(F.col("profile_id").alias("_rid")).agg(F.max(F.col("delivered").cast("int")).alias("_ok"))
+    joined = stats.join(r, F.col("profile_id") == F.col("_rid"), "left")
+    return joined.agg(
+        F.count(F.lit(1)).alias("profiles"), F.count_if(queued).alias("queued"),
+        (F.count(F.lit(1)) - F.count_if(queued)).alias("skipped"),
+        F.count_if(queued & (F.col("_ok") == 1)).alias("sent"),
+        F.count_if(queued & (F.col("_ok") == 0)).alias("failed"))
 
 
 def card_totals(profiles: DataFrame, scans: DataFrame, leads: DataFrame) -> DataFrame:

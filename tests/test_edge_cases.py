@@ -269,3 +269,14 @@ def test_working_hours_validation(spark):
     got = {r.profile_id: r.status for r in working_status(cards, "2026-02-02 00:00:00").collect()}
     assert got == {"ok": "open", "junk": None, "bad_day": None, "bad_hour": None, "text_day": None, "off": None,
                    "list": None, "overnight": "open"}
+
+
+def test_digest_summary_with_receipts(spark):
+    stats = spark.createDataFrame([("a", "A", "a@x.example", 1, 0), ("b", "B", "b@x.example", 0, 2),
+                                   ("c", "C", "c@x.example", 0, 0), ("d", "D", "", 3, 0)],
+                                  "profile_id string, name string, email string, scans bigint, leads bigint")
+    receipts = spark.createDataFrame([("a", True), ("b", False), ("c", True)], "profile_id string, delivered boolean")
+    r = E.digest_summary(stats, receipts).collect()[0]
+    assert (r.profiles, r.queued, r.skipped, r.sent, r.failed) == (4, 2, 2, 1, 1)
+    plain = E.digest_summary(stats).collect()[0]
+    assert (plain.profiles, plain.queued, plain.skipped) == (4, 2, 2)
