@@ -49,7 +49,12 @@ def heavy_hitter_cards(scans: DataFrame, share: float = 0.0075) -> DataFrame:
     The default threshold sits between the 0.5% that must be left out and
     the 1% that must be reported.
     """
-    per_card = scan_counts(scans)
+    from scanboard.session import shared_dir
+
+    shared_dir(scans.sparkSession)
+    # One pass over the scans: the per-card counts (one row per card) are
+    # written once and read for both the total and the report.
+    per_card = scan_counts(scans).checkpoint()
     total = per_card.agg(F.sum("scans").alias("n")).collect()[0]["n"] or 0
     return (per_card.where(F.col("scans") >= F.lit(share * total))
             .select("profile_id", "scans", (F.col("scans") / F.lit(float(total) if total else None)).alias("share")))
