@@ -84,3 +84,22 @@ def test_live_counters_restart_and_compaction(spark, tmp_root):
         common.COMPACT_EVERY = old
     assert compacted
     assert norm_rows(got.collect()) == norm_rows(duck(src).sql(LIVE_COUNTERS_SQL).fetchall())
+
+
+def test_dedupe_deliveries_across_restart(spark, tmp_root):
+    from scanboard.plans.streams import DEDUPE_DELIVERIES_SQL
+    from tests.conftest import duck, norm_rows
+
+    src = data_dir("sf0.001")
+    staged = os.path.join(tmp_root, "staged")
+    files = _split_feed(src, staged, 2)
+    feed = os.path.join(tmp_root, "feed")
+    os.makedirs(os.path.join(feed, "billing_events"))
+    out, ckpt = os.path.join(tmp_root, "first"), os.path.join(tmp_root, "ckpt")
+    shutil.copy(files[0], os.path.join(feed, "billing_events"))
+    SB.dedupe_deliveries(spark, feed, out, ckpt, files_per_batch=1)
+    # After the restart: the rest of the feed, and a redelivery of the first part.
+    shutil.copy(files[1], os.path.join(feed, "billing_events"))
+    shutil.copy(files[0], os.path.join(feed, "billing_events", "redelivered.parquet"))
+    got = SB.dedupe_deliveries(spark, feed, out, ckpt, files_per_batch=1)
+    assert norm_rows(got.collect()) == norm_rows(duck(src).sql(DEDUPE_DELIVERIES_SQL).fetchall())
