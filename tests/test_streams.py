@@ -103,3 +103,26 @@ def test_dedupe_deliveries_across_restart(spark, tmp_root):
     shutil.copy(files[0], os.path.join(feed, "billing_events", "redelivered.parquet"))
     got = SB.dedupe_deliveries(spark, feed, out, ckpt, files_per_batch=1)
     assert norm_rows(got.collect()) == norm_rows(duck(src).sql(DEDUPE_DELIVERIES_SQL).fetchall())
+
+
+def test_alerts_and_weekly_windows_across_restarts(spark, tmp_root):
+    from scanboard.plans.streams import LEAD_ALERTS_SQL, WEEKLY_WINDOWS_STREAM_SQL
+    from scanboard.streaming import activity
+    from tests.conftest import duck, norm_rows
+
+    src = data_dir("sf0.001")
+    feed = os.path.join(tmp_root, "feed")
+    for name in ("scans", "leads"):
+        os.makedirs(os.path.join(feed, name))
+    shutil.copy(os.path.join(src, "profiles.parquet"), os.path.join(feed, "profiles.parquet"))
+    tables = {"scans": pq.read_table(os.path.join(src, "scans.parquet")).sort_by("received_at"),
+              "leads": pq.read_table(os.path.join(src, "leads.parquet")).sort_by("created_at")}
+    dirs = {k: (os.path.join(tmp_root, k, "out"), os.path.join(tmp_root, k, "ckpt")) for k in ("alerts", "weeks")}
+    for i in range(2):
+        for n, t in tables.items():
+            step = (t.num_rows + 1) // 2
+            pq.write_table(t.slice(i * step, step), os.path.join(feed, n, f"part-{i}.parquet"))
+        alerts = activity.lead_alerts(spark, feed, dirs["alerts"][0], dirs["alerts"][1], files_per_batch=1)
+        weeks = activity.weekly_windows_stream(spark, feed, dirs["weeks"][0], dirs["weeks"][1], files_per_batch=1)
+    assert norm_rows(alerts.collect()) == norm_rows(duck(src).sql(LEAD_ALERTS_SQL).fetchall())
+    assert norm_rows(weeks.collect()) == norm_rows(duck(src).sql(WEEKLY_WINDOWS_STREAM_SQL).fetchall())
