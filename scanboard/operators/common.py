@@ -159,3 +159,13 @@ def ordered_listing(df: DataFrame, order: list[Column], per: list[str] | None =
     """
     out = row_number_by(df, per or [], order, name)
     return out.where(F.col(name) <= limit) if limit is not None else out
+
+
+def outcome_record(code: Column | str, as_json: bool = False, **fields: Column) -> Column:
+    """The result record of a request: ``ok`` (code is ``ok``), ``code`` and
+    any named fields, as a struct or as its JSON text (the shape a portal
+    call returns)."""
+    code_col = F.col(code) if isinstance(code, str) else code
+    record = F.struct((code_col == "ok").alias("ok"), code_col.alias("code"),
+                      *[c.alias(name) for name, c in fields.items()])
+    return F.to_json(record) if as_json else record

@@ -280,3 +280,12 @@ def test_digest_summary_with_receipts(spark):
     assert (r.profiles, r.queued, r.skipped, r.sent, r.failed) == (4, 2, 2, 1, 1)
     plain = E.digest_summary(stats).collect()[0]
     assert (plain.profiles, plain.queued, plain.skipped) == (4, 2, 2)
+
+
+def test_outcome_record(spark):
+    from scanboard.operators.common import outcome_record
+
+    df = spark.createDataFrame([("ok", "card-1", 3), ("no_seats", None, None)], "code string, pid string, used bigint")
+    got = [r.j for r in df.select(outcome_record("code", as_json=True, profile_id=F.col("pid"),
+                                                 seats_used=F.col("used")).alias("j")).collect()]
+    assert got == ['{"ok":true,"code":"ok","profile_id":"card-1","seats_used":3}', '{"ok":false,"code":"no_seats"}']
