@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanboard.functions import empty_to_null, utrim
@@ -81,13 +81,18 @@ def import_roster(roster: DataFrame, accounts: DataFrame, profiles: DataFrame,
     acc = accounts.select(F.col("email").alias("login_email"), F.col("id").alias("_acc_id")).dropDuplicates(["login_email"])
     lines = lines.join(acc, "login_email", "left")
     order = ["batch", "row_no"]
-    by_email = Window.partitionBy("login_email", "_ok").orderBy(*order)
-    by_slug = Window.partitionBy("slug", "_ok").orderBy(*order)
     existing = profiles.select(F.lower("id").alias("slug")).distinct().withColumn("_exists", F.lit(True))
     lines = lines.join(existing, "slug", "left")
+    # The first accepted line per login email and per slug, as aggregates
+    # (partial, map-side), so one email or slug on many lines is no hot spot.
+    line_key = F.struct(*[F.col(c) for c in order])
+    accepted_lines = lines.where("_ok")
+    first_email = accepted_lines.groupBy("login_email").agg(F.min(line_key).alias("_fe"))
+    first_slug = accepted_lines.groupBy("slug").agg(F.min(line_key).alias("_fs"))
+    lines = lines.join(first_email, "login_email", "left").join(first_slug, "slug", "left")
     lines = lines.withColumns({
-        "_first_email": F.row_number().over(by_email) == 1,
-        "_first_slug": F.row_number().over(by_slug) == 1,
+        "_first_email": F.col("_ok") & (line_key == F.col("_fe")),
+        "_first_slug": F.col("_ok") & (line_key == F.col("_fs")),
         "_uid": F.coalesce(F.col("_acc_id"), derived_id("acct-", F.lit("roster"), F.col("login_email"))),
     })
     outcomes = lines.select(

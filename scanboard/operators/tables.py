@@ -46,13 +46,14 @@ def upsert(target: DataFrame, changes: DataFrame, keys: list[str], update_cols:
     included).  Null keys never conflict.  The last change (by
     ``order_col``) per key wins.
     """
-    from pyspark.sql import Window
-
     non_null = F.lit(True)
     for k in keys:
         non_null = non_null & F.col(k).isNotNull()
-    w = Window.partitionBy(*keys).orderBy(F.desc(order_col))
-    keyed = changes.where(non_null).withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n", order_col)
+    # The last change per key, as an aggregate (partial, map-side).
+    payload = [c for c in changes.columns if c not in keys and c != order_col]
+    keyed = (changes.where(non_null).groupBy(*keys)
+             .agg(F.max_by(F.struct(*[F.col(c) for c in payload]), order_col).alias("_last"))
+             .select(*keys, *[F.col(f"_last.{c}").alias(c) for c in payload]))
     null_keyed = changes.where(~non_null).drop(order_col)
     t_null = target.where(~non_null)
     t = target.where(non_null)
