@@ -104,3 +104,52 @@ def lead_alerts(spark: SparkSession, base: str, out_path: str, checkpoint: str,
     run_available(alerts.writeStream.format("parquet").option("path", out_path)
                   .option("checkpointLocation", checkpoint).outputMode("append"))
     return spark.read.parquet(out_path)
+
+
+def closed_weeks_stream(spark: SparkSession, base: str, out_path: str, checkpoint: str, delay: str = "2 days",
+                        files_per_batch: int | None = None) -> DataFrame:
+    """Weekly scans and leads per card, appended once each week has closed.
+
+    An event-time watermark ``delay`` behind the newest event decides when
+    a week (Monday 06:00 UTC onwards) is final; append mode then writes it
+    exactly once, and the state of closed weeks is dropped.  Rows arriving
+    after their week was written, and weeks the watermark has not closed
+    yet, are added by ``recover_weeks``.
+    """
+    # One event-time watermark per stream; repeated scan deliveries share
+    # their scan time, so they are dropped within that same watermark.
+    scans = (read_stream(spark, base, "scans", files_per_batch).withWatermark("scanned_at", delay)
+             .dropDuplicatesWithinWatermark(["scan_id"])
+             .select("profile_id", F.col("scanned_at").alias("ts"), F.lit(1).alias("is_scan")))
+    leads = (read_stream(spark, base, "leads", files_per_batch).withWatermark("created_at", delay)
+             .select("profile_id", F.col("created_at").alias("ts"), F.lit(0).alias("is_scan")))
+    facts = scans.unionByName(leads).where(F.col("profile_id").isNotNull())
+    weeks = (facts.groupBy("profile_id", F.window("ts", "7 days", "7 days", WEEK_OFFSET).alias("w"))
+             .agg(F.sum("is_scan").cast("bigint").alias("scans"), F.sum(1 - F.col("is_scan")).cast("bigint").alias("leads"))
+             .select("profile_id", F.col("w.start").alias("week_start"), "scans", "leads"))
+    run_available(weeks.writeStream.format("parquet").option("path", out_path)
+                  .option("checkpointLocation", checkpoint).outputMode("append"))
+    return spark.read.parquet(out_path)
+
+
+def batch_weeks(scans: DataFrame, leads: DataFrame) -> DataFrame:
+    """The weekly counts recomputed over stored rows (distinct scan ids)."""
+    s = (scans.where(F.col("profile_id").isNotNull()).groupBy("profile_id", week_opening("scanned_at").alias("week_start"))
+         .agg(F.count_distinct("scan_id").alias("scans")))
+    ld = (leads.where(F.col("profile_id").isNotNull()).groupBy("profile_id", week_opening("created_at").alias("week_start"))
+          .agg(F.count("id").alias("leads")))
+    return (s.join(ld, ["profile_id", "week_start"], "full_outer")
+            .select("profile_id", "week_start", F.coalesce("scans", F.lit(0)).cast("bigint").alias("scans"),
+                    F.coalesce("leads", F.lit(0)).cast("bigint").alias("leads")))
+
+
+def recover_weeks(emitted: DataFrame, scans: DataFrame, leads: DataFrame) -> DataFrame:
+    """Corrections to the appended weeks from a batch pass: every week that
+    is missing or whose counts changed after it was written (late rows).
+    The appended rows with these corrections taking precedence give the
+    exact weekly table."""
+    exact = batch_weeks(scans, leads)
+    done = emitted.select("profile_id", "week_start", F.col("scans").alias("_s"), F.col("leads").alias("_l"))
+    j = exact.join(done, ["profile_id", "week_start"], "left")
+    return j.where(F.col("_s").isNull() | (F.col("_s") != F.col("scans")) | (F.col("_l") != F.col("leads"))) \
+        .select("profile_id", "week_start", "scans", "leads")

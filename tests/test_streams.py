@@ -126,3 +126,31 @@ def test_alerts_and_weekly_windows_across_restarts(spark, tmp_root):
         weeks = activity.weekly_windows_stream(spark, feed, dirs["weeks"][0], dirs["weeks"][1], files_per_batch=1)
     assert norm_rows(alerts.collect()) == norm_rows(duck(src).sql(LEAD_ALERTS_SQL).fetchall())
     assert norm_rows(weeks.collect()) == norm_rows(duck(src).sql(WEEKLY_WINDOWS_STREAM_SQL).fetchall())
+
+
+def test_closed_weeks_plus_recovery_equal_batch(spark, tmp_root):
+    from scanboard.plans.streams import WEEKLY_WINDOWS_STREAM_SQL
+    from scanboard.streaming import activity
+    from tests.conftest import duck, norm_rows
+
+    src = data_dir("sf0.001")
+    feed = os.path.join(tmp_root, "feed")
+    for name in ("scans", "leads"):
+        os.makedirs(os.path.join(feed, name))
+    shutil.copy(os.path.join(src, "profiles.parquet"), os.path.join(feed, "profiles.parquet"))
+    tables = {"scans": pq.read_table(os.path.join(src, "scans.parquet")).sort_by("scanned_at"),
+              "leads": pq.read_table(os.path.join(src, "leads.parquet")).sort_by("created_at")}
+    out, ckpt = os.path.join(tmp_root, "weeks"), os.path.join(tmp_root, "ckpt")
+    for i in range(3):
+        for n, t in tables.items():
+            step = (t.num_rows + 2) // 3
+            pq.write_table(t.slice(i * step, step), os.path.join(feed, n, f"part-{i}.parquet"))
+        emitted = activity.closed_weeks_stream(spark, feed, out, ckpt, files_per_batch=1)
+    # Each closed week is written once.
+    assert emitted.count() == emitted.select("profile_id", "week_start").distinct().count()
+    scans = read_table(spark, src, "scans")
+    leads = read_table(spark, src, "leads")
+    fixes = activity.recover_weeks(emitted, scans, leads)
+    final = (emitted.join(fixes.select("profile_id", "week_start"), ["profile_id", "week_start"], "left_anti")
+             .unionByName(fixes))
+    assert norm_rows(final.collect()) == norm_rows(duck(src).sql(WEEKLY_WINDOWS_STREAM_SQL).fetchall())
