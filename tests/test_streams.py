@@ -154,3 +154,12 @@ def test_closed_weeks_plus_recovery_equal_batch(spark, tmp_root):
     final = (emitted.join(fixes.select("profile_id", "week_start"), ["profile_id", "week_start"], "left_anti")
              .unionByName(fixes))
     assert norm_rows(final.collect()) == norm_rows(duck(src).sql(WEEKLY_WINDOWS_STREAM_SQL).fetchall())
+
+
+def test_closed_weeks_job_equals_batch(spark):
+    from scanboard.plans.streams import WEEKLY_WINDOWS_STREAM_SQL, closed_weeks
+    from tests.conftest import duck, norm_rows
+
+    src = data_dir("sf0.001")
+    got = closed_weeks(spark, src)
+    assert norm_rows(got.collect()) == norm_rows(duck(src).sql(WEEKLY_WINDOWS_STREAM_SQL).fetchall())
