@@ -14,53 +14,22 @@ from pyspark.sql import functions as F
 
 from scanboard.session import shared_dir
 
-MAX_ROUNDS = 64
-# Graphs with at most this many distinct edges are labelled in one pass on
-# the driver (a few MB); larger ones by label propagation on the cluster.
-LOCAL_EDGE_LIMIT = 50_000
 
-
-def _label_locally(spark, rows) -> DataFrame:
-    """Union-find over a small, size-checked edge list."""
-    parent: dict[str, str] = {}
-
-    def find(x: str) -> str:
-        parent.setdefault(x, x)
-        root = x
-        while parent[root] != root:
-            root = parent[root]
-        while parent[x] != root:
-            parent[x], x = root, parent[x]
-        return root
-
-    for src, dst in rows:
-        a, b = find(src), find(dst)
-        if a != b:
-            parent[max(a, b)] = min(a, b)
-    return spark.createDataFrame([(n, find(n)) for n in parent], "node string, component string")
-
-
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS,
-                         local_edge_limit: int = LOCAL_EDGE_LIMIT) -> DataFrame:
-    """Components of an undirected graph given as ``(src, dst)`` string edges.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Components of an undirected graph given as ``(src, dst)`` edges of one
+    orderable type.
 
     Returns ``(node, component)`` where ``component`` is the smallest node
     of the component.  Every node on an edge (other than a self-loop)
-    appears once.  A graph of at most ``local_edge_limit`` distinct edges
-    (counted first) is labelled on the driver in one pass; a larger one by
-    label propagation on the cluster.
+    appears once.  Edges with a null end are ignored.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
+    shared_dir(edges.sparkSession)
     e = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()
                                           & (F.col("src") != F.col("dst")))
-    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint()
-    if both.count() <= 2 * local_edge_limit:
-        return _label_locally(spark, [(r.src, r.dst) for r in both.collect()])
+    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
     labels = (both.groupBy(F.col("src").alias("node"))
               .agg(F.least(F.col("src"), F.min("dst")).alias("label"))).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         pulled = (both.join(labels, both.dst == labels.node)
                   .groupBy(both.src.alias("node")).agg(F.min(labels.label).alias("_cand")))
         merged = (labels.join(pulled, "node", "left")
@@ -69,15 +38,10 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS,
         # Pointer jumping: adopt the label of one's label, halving chains.
         hop = merged.select(F.col("node").alias("_via"), F.col("label").alias("_hop"))
         new = (merged.join(hop, merged.label == hop._via, "left")
-               .select("node", "_old", F.least("label", F.coalesce("_hop", "label")).alias("label"))
-               .withColumn("_changed", F.col("label") != F.col("_old")).drop("_old"))
+               .select("node", F.least("label", F.coalesce("_hop", "label")).alias("label"), "_old"))
         # Written out every round: the plan of a round refers to the
         # previous labels twice, so an uncut lineage would double each round.
         new = new.checkpoint()
-        changed = new.where("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+        labels = new.select("node", "label")
+        if new.where(F.col("label") != F.col("_old")).isEmpty():
+            return labels.select("node", F.col("label").alias("component"))
