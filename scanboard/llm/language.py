@@ -177,31 +177,40 @@ def _predict(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBat
                                              names=["lang_pred", "score", *batch.schema.names[1:]])
 
 
-def identify(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:
-    """Predict the language of every whole ``text``.
-
-    Returns the columns ``keep`` of ``docs`` with ``lang_pred``, ``score``
-    (its calibrated probability) and ``rejected`` (whether that is below
-    the model's threshold).  A text that is null or has no letter is
-    ``und`` with score 0 and rejected, and so is every text if the model
-    was trained on nothing.  Nothing but the text is used.
-    """
+def _predictions(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:
+    """``row`` (the columns ``keep``), ``lang_pred``, ``score`` and ``rejected`` of every whole text."""
     spark = docs.sparkSession
     prepare(spark)
-    values = F.struct(*[docs[c] for c in keep], F.coalesce(docs["text"].rlike(r"\p{L}"), F.lit(False)).alias("_letters"))
-    rows = docs.select(docs["text"].cast("string").alias("text"), values.alias("row"))
+    values = F.struct(*[docs[c] for c in keep]).alias("row")
+    letters = F.coalesce(docs["text"].cast("string").rlike(r"\p{L}"), F.lit(False)).alias("letters")
+    rows = docs.select(docs["text"].cast("string").alias("text"), letters, values)
     if model.languages:
         shared = spark.sparkContext.broadcast(model)
         kind = rows.schema["row"].dataType.simpleString()
-        rows = rows.mapInArrow(lambda it: _predict(it, shared), f"lang_pred string, score double, row {kind}")
-        found = F.col("row._letters")
+        rows = rows.mapInArrow(lambda it: _predict(it, shared), f"lang_pred string, score double, letters boolean, row {kind}")
     else:
-        rows = rows.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-        found = F.lit(False)
-    return rows.select(*[F.col("row").getField(c).alias(c) for c in keep],
-                       F.when(found, F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
-                       F.when(found, F.col("score")).otherwise(0.0).alias("score"),
-                       (~found | (F.col("score") < model.threshold)).alias("rejected"))
+        rows = rows.select("row", F.lit(False).alias("letters"), F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"))
+    return rows.select("row", F.when(F.col("letters"), F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
+                       F.when(F.col("letters"), F.col("score")).otherwise(0.0).alias("score"),
+                       (~F.col("letters") | (F.col("score") < model.threshold)).alias("rejected"))
+
+
+def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Predict the language of every whole ``text``.
+
+    Returns ``doc_id``, ``lang_pred``, ``score`` (its calibrated
+    probability) and ``rejected`` (whether that is below the model's
+    threshold).  A text that is null or has no letter is ``und`` with score
+    0 and rejected, and so is every text if the model was trained on
+    nothing.  Nothing but the text is used; repeated rows are scored alike.
+    """
+    return _predictions(docs, model, ["doc_id"]).select("row.doc_id", "lang_pred", "score", "rejected")
+
+
+def recognised(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The documents that the model doesn't reject, with all their columns."""
+    kept = _predictions(docs, model, docs.columns).where("not rejected")
+    return kept.select(*[F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def held_out(parts: int = 4, part: int = 2) -> Column:
@@ -214,4 +223,4 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     learned from those that aren't held out."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang")
     model = train(docs.where(~held_out()))
-    return identify(docs, model, ["doc_id"]).select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")
+    return identify(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")

@@ -201,6 +201,16 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = WIDTH, band
                         F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
 
 
+def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """One document of each group, that with the smallest ``doc_id``, with all columns.
+
+    Of rows that share a ``doc_id`` one stays; rows without one all stay.
+    """
+    gone = near_duplicates(docs, **options).where("not kept").select("doc_id").distinct()
+    row = F.when(docs["doc_id"].isNull(), F.monotonically_increasing_id())
+    return docs.join(gone, "doc_id", "left_anti").withColumn("_row", row).dropDuplicates(["doc_id", "_row"]).select(*docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of every document of the ``documents`` table."""
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
