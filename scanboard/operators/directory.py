@@ -71,7 +71,7 @@ def assignment_lists(profiles: DataFrame) -> DataFrame:
     return cards.unionByName(bosses).select("list", F.col("position").cast("int"), "value", "label")
 
 
-def manager_chains(profiles: DataFrame, max_depth: int = 64) -> DataFrame:
+def manager_chains(profiles: DataFrame) -> DataFrame:
     """Follow manager links upward from every card.
 
     The walk advances all cards at once, one self-join per step, and
@@ -90,7 +90,7 @@ def manager_chains(profiles: DataFrame, max_depth: int = 64) -> DataFrame:
     walk = profiles.select(F.col("id").alias("profile_id"), F.col("id").alias("cur"), F.lit(0).alias("depth"),
                            F.array("user_id").alias("seen"), F.lit(None).cast("string").alias("end"))
     walk = walk.checkpoint()
-    for _ in range(max_depth):
+    while True:
         step = walk.join(next_card, F.col("cur") == F.col("_card"), "left")
         no_link = F.col("_parent").isNull() | (F.col("_parent") == "")
         nxt_user = F.col("_nuser")
@@ -108,7 +108,7 @@ def manager_chains(profiles: DataFrame, max_depth: int = 64) -> DataFrame:
             F.when(moving, F.array_append("seen", nxt_user)).otherwise(F.col("seen")).alias("seen"),
             end.alias("end"),
         ).checkpoint()
-        if walk.where(F.col("end").isNull()).limit(1).count() == 0:
+        if walk.where(F.col("end").isNull()).isEmpty():
             break
     top = link.select(F.col("_card").alias("cur"), F.col("_user").alias("top_user_id"))
     return walk.join(top, "cur", "left").select("profile_id", F.col("depth").cast("int"), "top_user_id", "end")
@@ -151,7 +151,9 @@ def working_status(profiles: DataFrame, at, tz: str = "Europe/Sofia") -> DataFra
     start = F.get_json_object(wh, "$.from")
     end = F.get_json_object(wh, "$.to")
     well_formed = (days_json.rlike(_DAYS_LIST) & start.rlike(_HHMM) & end.rlike(_HHMM)
-                   & F.trim(wh).startswith("{") & F.trim(wh).endswith("}"))
+                   # One JSON object and nothing after it, with a real list of days.
+                   & (F.json_array_length(F.concat(F.lit("["), wh, F.lit("]"))) == 1) & F.trim(wh).startswith("{")
+                   & F.from_json(wh, "days array<int>").days.isNotNull())
     days = F.from_json(days_json, "array<int>")
     local = local_ts(ts_lit(at), tz)
     dow = F.dayofweek(local)  # 1 Sunday .. 7 Saturday

@@ -47,15 +47,6 @@ def lead_counts(leads: DataFrame, as_of=DEFAULT_AS_OF, days: int | None = None,
             .groupBy("profile_id").agg(F.count("id").alias(name)))
 
 
-def tap_counts(taps: DataFrame) -> DataFrame:
-    """Distinct taps and contact downloads (``save_contact`` taps) per card."""
-    channel = F.lower(F.trim(F.col("channel")))
-    return (taps.where(F.col("profile_id").isNotNull())
-            .groupBy("profile_id")
-            .agg(F.count_distinct("tap_id").alias("taps"),
-                 F.count_distinct(F.when(channel == SAVE_CHANNEL, F.col("tap_id"))).alias("saves")))
-
-
 def _attach(cards: DataFrame, counts: DataFrame, *cols: str) -> DataFrame:
     """Left-join per-card counts on the exact card id, zero-filling idle cards."""
     out = cards.join(counts.withColumnRenamed("profile_id", "_pid"), F.col("profile_id") == F.col("_pid"), "left")
@@ -182,7 +173,9 @@ def daily_scans(profiles: DataFrame, scans: DataFrame, as_of=DEFAULT_AS_OF, days
     last_day = F.to_date(local_ts(ts_lit(as_of), tz))
     day_range = F.sequence(F.date_sub(last_day, days - 1), last_day)
     scan_day = F.to_date(local_ts("scanned_at", tz))
-    counts = (scans.where(F.col("profile_id").isNotNull())
+    # Plain bounds on the stored time, a day wider than any time zone needs, reach the scan.
+    near = F.col("scanned_at").between(F.date_sub(last_day, days).cast("timestamp"), F.date_add(last_day, 2).cast("timestamp"))
+    counts = (scans.where(F.col("profile_id").isNotNull() & near)
               .select("profile_id", "scan_id", scan_day.alias("day"))
               .where((F.col("day") >= F.date_sub(last_day, days - 1)) & (F.col("day") <= last_day))
               .groupBy("profile_id", "day").agg(F.count_distinct("scan_id").alias("scans")))

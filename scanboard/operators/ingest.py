@@ -40,12 +40,14 @@ def clean_taps(taps: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFra
 
 def append_new(spark, clean: DataFrame, path: str, id_col: str, partition_col: str) -> DataFrame:
     """Append rows whose id the table at ``path`` does not hold yet, so a
-    rerun or a restart adds no duplicate id."""
+    rerun or a restart adds no duplicate id.  Repeats are identical, so only
+    the partitions that the new rows fall into are read."""
     from scanboard.session import path_exists
 
     new = clean
     if path_exists(spark, path):
-        have = spark.read.parquet(path).select(id_col)
+        first, last = clean.agg(F.min(partition_col), F.max(partition_col)).first()
+        have = spark.read.parquet(path).where(F.col(partition_col).between(F.lit(first), F.lit(last))).select(id_col)
         new = clean.join(have, id_col, "left_anti")
     new.write.mode("append").partitionBy(partition_col).parquet(path)
     return new

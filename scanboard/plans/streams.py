@@ -27,18 +27,26 @@ def subscription_stream(spark: SparkSession, base: str, out_root: str | None = N
 
 def dedupe_deliveries(spark: SparkSession, base: str, out_root: str | None = None,
                       checkpoint: str | None = None) -> DataFrame:
-    """First arrivals of payment events, as a stream."""
+    """Each payment event's first arrival, as a stream."""
     ensure_utc(spark)
     out_root, checkpoint = _dirs(spark, "dedupe_deliveries", out_root, checkpoint)
-    return billing.dedupe_deliveries(spark, base, f"{out_root}/first_deliveries", checkpoint)
+    return billing.dedupe_deliveries(spark, base, out_root, checkpoint)
 
 
-def weekly_windows_stream(spark: SparkSession, base: str, out_root: str | None = None,
-                          checkpoint: str | None = None) -> DataFrame:
-    """Weekly scans and leads per card, as a stream."""
+def weekly_windows_stream(spark: SparkSession, base: str, out_root: str | None = None, checkpoint: str | None = None,
+                 delay: str = "2 days") -> DataFrame:
+    """Weekly scans and leads per card: weeks appended as the watermark
+    closes them, then a batch pass over the stored rows for late rows and
+    weeks still open.  Returns the exact weekly table."""
+    from scanboard.sources import TableSet
+
     ensure_utc(spark)
     out_root, checkpoint = _dirs(spark, "weekly_windows", out_root, checkpoint)
-    return activity.weekly_windows_stream(spark, base, out_root, checkpoint)
+    emitted = activity.closed_weeks_stream(spark, base, f"{out_root}/weeks", checkpoint, delay)
+    t = TableSet(spark, base)
+    fixes = activity.recover_weeks(emitted, t.scans, t.leads)
+    keys = ["profile_id", "week_start"]
+    return emitted.join(fixes.select(*keys), keys, "left_anti").unionByName(fixes)
 
 
 def live_counters(spark: SparkSession, base: str, out_root: str | None = None,
@@ -90,19 +98,3 @@ DEDUPE_DELIVERIES_SQL = """
 SELECT event_id, min(seq) AS seq, arg_min(received_at, seq) AS received_at, arg_min(type, seq) AS type
 FROM billing_events GROUP BY event_id
 """
-
-
-def closed_weeks(spark: SparkSession, base: str, out_root: str | None = None, checkpoint: str | None = None,
-                 delay: str = "2 days") -> DataFrame:
-    """Weekly scans and leads per card: weeks appended as the watermark
-    closes them, then a batch pass over the stored rows for late rows and
-    weeks still open.  Returns the exact weekly table."""
-    from scanboard.sources import TableSet
-
-    ensure_utc(spark)
-    out_root, checkpoint = _dirs(spark, "closed_weeks", out_root, checkpoint)
-    emitted = activity.closed_weeks_stream(spark, base, f"{out_root}/weeks", checkpoint, delay)
-    t = TableSet(spark, base)
-    fixes = activity.recover_weeks(emitted, t.scans, t.leads)
-    keys = ["profile_id", "week_start"]
-    return emitted.join(fixes.select(*keys), keys, "left_anti").unionByName(fixes)

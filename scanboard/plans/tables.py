@@ -10,6 +10,7 @@ from scanboard.operators import ingest as I
 from scanboard.operators import tables as T
 from scanboard.session import ensure_utc
 from scanboard.sources import TableSet
+from scanboard.sources.readers import table_path
 from scanboard.sources.schemas import ROSTER_CSV
 from scanboard.sources.sinks import commit_tables, write_csv_by
 
@@ -72,14 +73,23 @@ def roster_import(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, out_root:
     return outcomes
 
 
-def conform_schema(spark: SparkSession, base: str) -> DataFrame:
-    """The card table brought to the current layout, from a view of it in
-    the oldest layout (the columns later migrations added are dropped
-    first), so every added column takes its declared default."""
-    t = TableSet(spark, base)
-    later = ["working_hours", "hours_enabled", "share_enabled", "i18n", "company_id", "parent_boss_id", "is_boss"]
-    old = t.profiles.drop(*later)
-    return T.conform_schema(old, "profiles")
+def conform_schema(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """The stored cards and subscriptions in the current layout.
+
+    Tables are read as they are stored, whatever their layout: existing
+    values survive and only columns that are missing take defaults.
+    Returns every row as JSON (``table_name``, ``id``, ``record``); with
+    ``out_root`` both tables are written there.
+    """
+    ensure_utc(spark)
+    rows = []
+    for name in ("profiles", "subscriptions"):
+        table = T.conform_schema(spark.read.parquet(table_path(base, name)), name)
+        if out_root:
+            table.write.mode("overwrite").parquet(f"{out_root}/{name}")
+        record = F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false"})
+        rows.append(table.select(F.lit(name).alias("table_name"), "id", record.alias("record")))
+    return rows[0].unionByName(rows[1])
 
 
 def validate_tables(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
@@ -128,12 +138,8 @@ def update_profiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def apply_retention(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Leads the retention policy keeps at ``as_of``.  A lead is an enquiry
-    whose last contact is its creation; no lead carries an order yet."""
-    ensure_utc(spark)
-    enquiries = TableSet(spark, base).leads.withColumns({
-        "last_contact_at": F.col("created_at"), "ordered_at": F.lit(None).cast("timestamp")})
-    return T.apply_retention(enquiries, as_of)
+    """Enquiries the retention policy keeps at ``as_of``, each with the time it may stay until."""
+    return T.apply_retention(TableSet(spark, base).table("enquiries"), as_of)
 
 
 VALIDATE_TABLES_SQL = """

@@ -7,6 +7,7 @@ changes type upstream fails loudly instead of silently re-typing a job.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     IntegerType,
     LongType,
@@ -94,6 +95,15 @@ ROSTER_CSV = _s(
 
 PHRASEBOOK = _s(("lang", S), ("kind", S), ("priority", I), ("source", S), ("target", S))
 
+PAGE_SEGMENTS = _s(("page_id", S), ("position", I), ("kind", S), ("attribute", S), ("ancestors", ArrayType(S)),
+                   ("opt_out", B), ("text", S))
+
+ENQUIRIES = _s(("id", L), ("created_at", T), ("name", S), ("email", S), ("phone", S), ("service", S), ("message", S),
+               ("last_contact_at", T), ("ordered_at", T))
+
+PROVIDER_EXPORTS = _s(("id", S), ("object", S), ("subscription", S), ("customer", S), ("current_period_end", L),
+                      ("trial_end", L), ("metadata", STRING_MAP))
+
 SCHEMAS: dict[str, StructType] = {
     "accounts": ACCOUNTS,
     "profiles": PROFILES,
@@ -107,4 +117,7 @@ SCHEMAS: dict[str, StructType] = {
     "portal_requests": PORTAL_REQUESTS,
     "roster_rows": ROSTER_ROWS,
     "phrasebook": PHRASEBOOK,
+    "page_segments": PAGE_SEGMENTS,
+    "enquiries": ENQUIRIES,
+    "provider_exports": PROVIDER_EXPORTS,
 }

@@ -7,82 +7,48 @@ from pyspark.sql import functions as F
 
 from scanboard.operators.engagement import SAVE_CHANNEL
 from scanboard.sources.readers import read_table
-from scanboard.streaming.common import commit_counts, read_counts, read_stream, run_available
-
-# Repeated deliveries of a scan or tap are identical rows, ingestion time
-# included, so they fall inside any window; two days bounds the state.
-REDELIVERY_WINDOW = "2 days"
+from scanboard.streaming.common import commit_counts, not_applied, read_counts, read_stream, run_available
 
 # Epoch time 0 is a Thursday 00:00 UTC; 102 hours later is Monday 06:00.
 WEEK_OFFSET = "102 hours"
 
 
-def _unique(stream: DataFrame, id_col: str, arrival_col: str) -> DataFrame:
-    return stream.withWatermark(arrival_col, REDELIVERY_WINDOW).dropDuplicatesWithinWatermark([id_col])
-
-
 def week_opening(ts) -> F.Column:
     """The Monday 06:00 UTC that opens the week of ``ts``."""
     return F.window(ts, "7 days", "7 days", WEEK_OFFSET).start
 
 
-def weekly_windows_stream(spark: SparkSession, base: str, out_root: str, checkpoint: str,
-                          files_per_batch: int | None = None) -> DataFrame:
-    """Scans and leads per card and week (weeks open Monday 06:00 UTC).
-
-    The stream counts each micro-batch's new facts per card and week and
-    commits them as that batch's delta, compacted into totals every few
-    batches; a row arriving after its week was first reported still
-    counts, in the week it belongs to.  Repeated
-    scan deliveries are removed by scan id; a restart resumes from the
-    checkpoint and replays no batch twice.
-    """
-    scans = _unique(read_stream(spark, base, "scans", files_per_batch), "scan_id", "received_at").select(
-        "profile_id", F.col("scanned_at").alias("ts"), F.lit(1).alias("is_scan"))
-    leads = read_stream(spark, base, "leads", files_per_batch).select(
-        "profile_id", F.col("created_at").alias("ts"), F.lit(0).alias("is_scan"))
-    facts = scans.unionByName(leads).where(F.col("profile_id").isNotNull())
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        delta = (batch.groupBy("profile_id", week_opening("ts").alias("week_start"))
-                 .agg(F.sum("is_scan").cast("bigint").alias("scans"),
-                      F.sum(1 - F.col("is_scan")).cast("bigint").alias("leads")))
-        commit_counts(s, out_root, batch_id, delta, ["profile_id", "week_start"], ["scans", "leads"], "weekly_counts")
-
-    run_available(facts.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
-    out = read_counts(spark, out_root, "weekly_counts", ["profile_id", "week_start"], ["scans", "leads"])
-    if out is None:
-        return spark.createDataFrame([], "profile_id string, week_start timestamp, scans bigint, leads bigint")
-    return out
-
-
 def live_counters(spark: SparkSession, base: str, out_root: str, checkpoint: str,
                   files_per_batch: int | None = None) -> DataFrame:
     """Running scans, taps, contact saves and leads per card.
 
     Facts of unknown or null cards are dropped by a stream-static join to
-    the card table; each micro-batch's counts are committed as a delta and
-    compacted into totals every few batches.  Late rows count whenever
+    the card table.  Scans and taps whose id an earlier batch has counted
+    are left out; repeats share their time, so only the ids of a batch's
+    days are read.  Each batch commits its counts and ids together; counts
+    are compacted into totals every few batches.  Late rows count whenever
     they arrive.
     """
     cards = read_table(spark, base, "profiles").select(F.col("id").alias("profile_id"))
-    zero = F.lit(0).cast("bigint")
-    scans = _unique(read_stream(spark, base, "scans", files_per_batch), "scan_id", "received_at").select(
-        "profile_id", F.lit(1).cast("bigint").alias("scans"), zero.alias("taps"), zero.alias("saves"), zero.alias("leads"))
-    taps = _unique(read_stream(spark, base, "card_taps", files_per_batch), "tap_id", "tapped_at").select(
-        "profile_id", zero.alias("scans"), F.lit(1).cast("bigint").alias("taps"),
-        (F.lower(F.trim("channel")) == SAVE_CHANNEL).cast("bigint").alias("saves"), zero.alias("leads"))
-    taps = taps.fillna(0, subset=["saves"])
-    leads = read_stream(spark, base, "leads", files_per_batch).select(
-        "profile_id", zero.alias("scans"), zero.alias("taps"), zero.alias("saves"), F.lit(1).cast("bigint").alias("leads"))
-    facts = scans.unionByName(taps).unionByName(leads).join(cards, "profile_id", "left_semi")
     cols = ["scans", "taps", "saves", "leads"]
 
+    def facts_of(table: str, kind: str, fact_id: str, at: str, saves=None) -> DataFrame:
+        counts = [F.lit(int(c == kind)).cast("bigint").alias(c) if c != "saves" or saves is None else saves.alias(c) for c in cols]
+        return read_stream(spark, base, table, files_per_batch).select(
+            "profile_id", F.lit(kind).alias("kind"), F.col(fact_id).alias("fact_id"), F.to_date(at).alias("day"), *counts)
+
+    saved = F.coalesce((F.lower(F.trim("channel")) == SAVE_CHANNEL).cast("bigint"), F.lit(0))
+    facts = (facts_of("scans", "scans", "scan_id", "scanned_at")
+             .unionByName(facts_of("card_taps", "taps", "tap_id", "tapped_at", saved))
+             .unionByName(facts_of("leads", "leads", "id", "created_at")).join(cards, "profile_id", "left_semi"))
+    keys = ["kind", "fact_id"]
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        delta = batch.groupBy("profile_id").agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
-        commit_counts(s, out_root, batch_id, delta, ["profile_id"], cols, "card_counters")
+        new = not_applied(batch.dropDuplicates(keys), out_root, "counted_facts", batch_id, keys, "day").cache()
+        delta = new.groupBy("profile_id").agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
+        commit_counts(batch.sparkSession, out_root, batch_id, delta, ["profile_id"], cols, "card_counters",
+                      others={"counted_facts": new.select(*keys, "day")})
+        new.unpersist()
 
     run_available(facts.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
     out = read_counts(spark, out_root, "card_counters", ["profile_id"], cols)

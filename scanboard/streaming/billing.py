@@ -6,37 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanboard.operators import billing as B
-from scanboard.streaming.common import commit_batch, previous_state, read_stream, run_available
+from scanboard.streaming.common import (
+    commit_batch,
+    not_applied,
+    previous_state,
+    read_stream,
+    read_versions,
+    run_available,
+)
 
-# Redeliveries arrive within days; a first delivery is never late, since
-# the watermark follows the ingestion time, not the provider's clock.
-REDELIVERY_WINDOW = "30 days"
 
+def dedupe_deliveries(spark: SparkSession, base: str, out_root: str, checkpoint: str,
+                      files_per_batch: int | None = None) -> DataFrame:
+    """Each event's first arrival (smallest ``seq``).
 
-def deduplicated_feed(spark: SparkSession, base: str, files_per_batch: int | None = None) -> DataFrame:
-    """Payment events with redeliveries of an event id removed (also after
-    a restart: the seen ids live in the checkpoint)."""
-    events = read_stream(spark, base, "billing_events", files_per_batch)
-    return events.withWatermark("received_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["event_id"])
+    A micro-batch commits the first arrivals among its rows whose event no
+    earlier batch has seen; the committed rows are the memory, so a
+    redelivery is recognised after any time and any restart.
+    """
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.groupBy("event_id").agg(F.min_by(F.struct("seq", "received_at", "type"), "seq").alias("first"))
+        new = not_applied(rows.select("event_id", "first.*"), out_root, "first_deliveries", batch_id, ["event_id"])
+        commit_batch(batch.sparkSession, out_root, batch_id, {"first_deliveries": new})
 
-def dedupe_deliveries(spark: SparkSession, base: str, out_path: str, checkpoint: str,
-                      files_per_batch: int | None = None) -> DataFrame:
-    """Each event's first arrival, appended to ``out_path`` (an exactly-once
-    file sink); returns the table read back."""
-    feed = deduplicated_feed(spark, base, files_per_batch).select("event_id", "seq", "received_at", "type")
-    run_available(feed.writeStream.format("parquet").option("path", out_path)
-                  .option("checkpointLocation", checkpoint).outputMode("append"))
-    return spark.read.parquet(out_path)
+    feed = read_stream(spark, base, "billing_events", files_per_batch)
+    run_available(feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
+    out = read_versions(spark, out_root, "first_deliveries")
+    return spark.createDataFrame([], "event_id string, seq bigint, received_at timestamp, type string") if out is None else out
 
 
 def subscription_stream(spark: SparkSession, base: str, out_root: str, checkpoint: str,
                         files_per_batch: int | None = None) -> DataFrame:
     """Keep subscription state and boss flags current as events arrive.
 
-    Each micro-batch is parsed, reduced onto the state committed by the
-    previous batch (events at or before a key's ``last_seq`` change
-    nothing) and committed as the batch's version, together with the
+    Events that an earlier batch has applied are left out by their stored
+    ids; the others are parsed, reduced onto the state committed by the
+    previous batch and committed as the batch's version, together with the
     per-account boss flags (small: one row per paying account), which
     ``cards_with_flags`` applies to the card table.  No watermark limits
     the state: a late payment event is always applied.
@@ -44,7 +50,8 @@ def subscription_stream(spark: SparkSession, base: str, out_root: str, checkpoin
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        parsed = B.parse_billing_events(batch).cache()
+        new = not_applied(batch, out_root, "applied_events", batch_id, ["event_id"])
+        parsed = B.parse_billing_events(new).cache()
         state = previous_state(s, out_root, "provider_subscriptions", batch_id)
         new_state = B.reduce_subscription_state(parsed, state)
         flags = merge_flags(previous_state(s, out_root, "boss_flags", batch_id), B.boss_flag_changes(parsed))
@@ -52,10 +59,11 @@ def subscription_stream(spark: SparkSession, base: str, out_root: str, checkpoin
             "provider_subscriptions": new_state,
             "boss_flags": flags,
             "billing_rejects": B.rejected_events(parsed),
+            "applied_events": batch.select("event_id").distinct(),
         })
         parsed.unpersist()
 
-    feed = deduplicated_feed(spark, base, files_per_batch)
+    feed = read_stream(spark, base, "billing_events", files_per_batch)
     run_available(feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
     from scanboard.sources.sinks import read_committed
 

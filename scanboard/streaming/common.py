@@ -10,17 +10,19 @@ from scanboard.sources.sinks import commit_tables, committed_versions, read_comm
 
 
 def read_stream(spark: SparkSession, base: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stored table's folder read as a stream of new files, with its
-    declared schema.  A table is either a folder of parquet files or a
-    single ``<name>.parquet`` file in ``base``."""
+    """A stored table read as a stream of new files, with its declared schema.
+
+    A table is ``<name>.parquet``, one file or a folder of them as Spark
+    writes it, or a folder ``<name>``.
+    """
+    from scanboard.session import is_folder
+
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    from scanboard.session import path_exists
-
-    folder = f"{base.rstrip('/')}/{name}"
-    if path_exists(spark, folder) and not path_exists(spark, f"{folder}.parquet"):
-        return reader.parquet(folder)
+    for folder in (f"{base.rstrip('/')}/{name}.parquet", f"{base.rstrip('/')}/{name}"):
+        if is_folder(spark, folder):
+            return reader.parquet(folder)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
 
@@ -43,17 +45,36 @@ def commit_batch(spark: SparkSession, root: str, batch_id: int, tables: dict[str
     commit_tables(spark, root, batch_version(batch_id), tables)
 
 
-def run_available(query_builder, timeout_s: int = 900) -> None:
+def run_available(query_builder) -> None:
     """Start a stream that processes what is available, and wait for it."""
     q = query_builder.trigger(availableNow=True).start()
-    q.awaitTermination(timeout_s)
-    if q.isActive:
-        q.stop()
-        raise TimeoutError("stream did not finish the available input in time")
+    q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
 
 
+def not_applied(batch: DataFrame, root: str, table: str, batch_id: int, keys: list[str],
+                day: str | None = None) -> DataFrame:
+    """The rows of a micro-batch whose ``keys`` no earlier batch has applied.
+
+    Applied keys are stored by the batches under ``table``, so a repeat is
+    recognised however late it comes.  With ``day``, a date column that
+    repeats share, only stored keys of the batch's days are read.
+    """
+    spark = batch.sparkSession
+    from scanboard.sources.sinks import version_path
+
+    version = batch_version(batch_id)
+    paths = [version_path(root, table, v) for v in _versions_with(spark, root, table) if v < version]
+    if not paths:
+        return batch
+    done = spark.read.parquet(*paths)
+    if day:
+        first, last = batch.agg(F.min(day), F.max(day)).first()
+        done = done.where(F.col(day).between(F.lit(first), F.lit(last)))
+    return batch.join(done.select(*keys), keys, "left_anti")
+
+
 # Totals are compacted every this many micro-batches; in between, each
 # batch writes only its own counts.
 COMPACT_EVERY = 16
@@ -66,12 +87,22 @@ def _versions_with(spark: SparkSession, root: str, table: str) -> list[str]:
     return [v for v in committed_versions(spark, root) if path_exists(spark, version_path(root, table, v))]
 
 
+def read_versions(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """The rows that all committed batches added to ``table``."""
+    from scanboard.sources.sinks import version_path
+
+    paths = [version_path(root, table, v) for v in _versions_with(spark, root, table)]
+    return spark.read.parquet(*paths) if paths else None
+
+
 def commit_counts(spark: SparkSession, root: str, batch_id: int, delta: DataFrame, keys: list[str],
-                  cols: list[str], table: str, compact_every: int | None = None) -> None:
+                  cols: list[str], table: str, compact_every: int | None = None,
+                  others: dict[str, DataFrame] | None = None) -> None:
     """Commit a micro-batch's counts as its own delta; every
     ``compact_every`` batches also fold all deltas since the last compacted
-    totals into new totals.  A replayed batch rewrites the same versions."""
-    tables = {f"{table}_delta": delta}
+    totals into new totals.  ``others`` are committed with them.  A replayed
+    batch rewrites the same versions."""
+    tables = {f"{table}_delta": delta, **(others or {})}
     every = compact_every or COMPACT_EVERY
     if (batch_id + 1) % every == 0:
         tables[table] = _fold_counts(spark, root, table, keys, cols, upto=batch_version(batch_id), extra=delta)

@@ -364,3 +364,78 @@ def test_offers_table_after_requests(spark, folder):
             created_at=prev["created_at"] if prev else r["requested_at"], updated_at=r["requested_at"])
     got = {r["company_id"]: r for r in as_dicts(offers)}
     assert got == {k: {c: utc(v) if isinstance(v, datetime) else v for c, v in w.items()} for k, w in want.items()}
+
+
+def test_any_split_of_the_feed_gives_the_same_table(spark, tmp_root):
+    """Redeliveries in a later run change nothing, also after a cancellation."""
+    import os
+
+    from scanboard.plans.billing import apply_billing_events
+    from scanboard.sources.readers import read_table
+    from tests.conftest import data_dir
+
+    src = data_dir("sf0.01")
+    events = read_table(spark, src, "billing_events")
+    want = sorted(map(str, apply_billing_events(spark, src).collect()))
+    for cut in (102, 60):
+        out = os.path.join(tmp_root, f"out{cut}")
+        for part, rows in enumerate((events.where(f"seq <= {cut}"), events.where(f"seq > {cut}"))):
+            base = os.path.join(tmp_root, f"part{cut}-{part}")
+            rows.write.parquet(os.path.join(base, "billing_events.parquet"))
+            got = apply_billing_events(spark, base, out)
+        assert sorted(map(str, got.collect())) == want
+
+
+def test_confirmed_checkout_and_its_event_share_one_row(spark, tmp_root):
+    """Every stored checkout is confirmed by its buyer (requests made up for the test), then its event arrives."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from scanboard.plans.billing import apply_billing_events, confirm_checkouts
+    from scanboard.sources.readers import read_table
+    from scanboard.sources.schemas import SCHEMAS
+    from scanboard.sources.sinks import read_committed
+    from tests.conftest import data_dir
+
+    events = read_table(spark, data_dir("sf0.01"), "billing_events")
+    base, out = os.path.join(tmp_root, "base"), os.path.join(tmp_root, "out")
+    events.write.parquet(f"{base}/billing_events.parquet")
+    read_table(spark, data_dir("sf0.01"), "profiles").write.parquet(f"{base}/profiles.parquet")
+    values = {"seq": F.col("seq"), "action": F.lit("confirm_checkout"), "caller_id": F.col("data.object.client_reference_id"),
+              "session_id": F.col("data.object.id")}
+    (events.where("type = 'checkout.session.completed'")
+     .select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SCHEMAS["portal_requests"].fields])
+     .write.parquet(f"{base}/portal_requests.parquet"))
+    assert confirm_checkouts(spark, base, out).where("ok").count() > 0
+    confirmed = read_committed(spark, out, "provider_subscriptions")
+    assert confirmed.count() > 0
+    bosses = read_committed(spark, out, "profiles").join(confirmed, F.col("user_id") == F.col("boss_user_id"), "left_semi")
+    assert bosses.where("not is_boss").count() == 0
+    both = apply_billing_events(spark, base, out)
+    assert sorted(map(str, both.collect())) == sorted(map(str, apply_billing_events(spark, base).collect()))
+
+
+def test_exports_complete_events(spark):
+    """An invoice finds its subscription through its exported invoice; the export gives terms and period."""
+    from datetime import datetime
+
+    from scanboard.operators.billing import enrich_billing_events
+    from scanboard.sources.schemas import SCHEMAS
+
+    def event(seq, kind, **obj):
+        names = SCHEMAS["billing_events"]["data"].dataType["object"].dataType.names
+        return (seq, f"e{seq}", datetime(2026, 1, 31), 1, kind, True, ((tuple(obj.get(n) for n in names)),))
+
+    meta = {"supabase_user_id": "u", "company_id": "c", "plan": "team5", "interval": "year"}
+    events = spark.createDataFrame([
+        event(1, "invoice.paid", id="in1"), event(2, "invoice.paid", id="in2"),
+        event(3, "checkout.session.completed", id="cs", client_reference_id="u", metadata={"company_id": "c", "plan": "team5"}),
+        event(4, "checkout.session.completed", id="ct", subscription="gone", metadata=meta),
+    ], SCHEMAS["billing_events"])
+    exports = spark.createDataFrame([("in1", "invoice", "s1", None, None, None, None),
+                                     ("s1", "subscription", None, "cus", 1700000000, 0, meta)], SCHEMAS["provider_exports"])
+    got = {r.seq: r for r in enrich_billing_events(events, exports).collect()}
+    assert [got[k].code for k in (1, 2, 3, 4)] == ["ok", "no_subscription", "ok", "not_exported"]
+    assert (got[1].subscription_id, got[1].customer_id, got[1].interval, got[1].trial_end) == ("s1", "cus", "year", None)
+    assert got[1].period_end == datetime.fromtimestamp(1700000000) and got[3].period_end.month == 2

@@ -105,8 +105,8 @@ def test_dedupe_deliveries_across_restart(spark, tmp_root):
     assert norm_rows(got.collect()) == norm_rows(duck(src).sql(DEDUPE_DELIVERIES_SQL).fetchall())
 
 
-def test_alerts_and_weekly_windows_across_restarts(spark, tmp_root):
-    from scanboard.plans.streams import LEAD_ALERTS_SQL, WEEKLY_WINDOWS_STREAM_SQL
+def test_alerts_across_restarts(spark, tmp_root):
+    from scanboard.plans.streams import LEAD_ALERTS_SQL
     from scanboard.streaming import activity
     from tests.conftest import duck, norm_rows
 
@@ -123,9 +123,7 @@ def test_alerts_and_weekly_windows_across_restarts(spark, tmp_root):
             step = (t.num_rows + 1) // 2
             pq.write_table(t.slice(i * step, step), os.path.join(feed, n, f"part-{i}.parquet"))
         alerts = activity.lead_alerts(spark, feed, dirs["alerts"][0], dirs["alerts"][1], files_per_batch=1)
-        weeks = activity.weekly_windows_stream(spark, feed, dirs["weeks"][0], dirs["weeks"][1], files_per_batch=1)
     assert norm_rows(alerts.collect()) == norm_rows(duck(src).sql(LEAD_ALERTS_SQL).fetchall())
-    assert norm_rows(weeks.collect()) == norm_rows(duck(src).sql(WEEKLY_WINDOWS_STREAM_SQL).fetchall())
 
 
 def test_closed_weeks_plus_recovery_equal_batch(spark, tmp_root):
@@ -157,9 +155,49 @@ def test_closed_weeks_plus_recovery_equal_batch(spark, tmp_root):
 
 
 def test_closed_weeks_job_equals_batch(spark):
-    from scanboard.plans.streams import WEEKLY_WINDOWS_STREAM_SQL, closed_weeks
+    from scanboard.plans.streams import WEEKLY_WINDOWS_STREAM_SQL, weekly_windows_stream
     from tests.conftest import duck, norm_rows
 
     src = data_dir("sf0.001")
-    got = closed_weeks(spark, src)
+    got = weekly_windows_stream(spark, src)
     assert norm_rows(got.collect()) == norm_rows(duck(src).sql(WEEKLY_WINDOWS_STREAM_SQL).fetchall())
+
+
+def test_streams_read_folder_tables(spark, tmp_root):
+    """Tables as Spark writes them, folders named like the single files."""
+    from scanboard.plans import streams
+
+    src = data_dir("sf0.001")
+    for name in ("billing_events", "scans", "card_taps", "leads", "profiles"):
+        read_table(spark, src, name).repartition(2).write.parquet(os.path.join(tmp_root, f"{name}.parquet"))
+    for job in (streams.subscription_stream, streams.dedupe_deliveries, streams.weekly_windows_stream,
+                streams.live_counters, streams.lead_alerts):
+        assert sorted(map(str, job(spark, tmp_root).collect())) == sorted(map(str, job(spark, src).collect())), job
+
+
+def test_late_tap_counts_and_smallest_seq_wins(spark, tmp_root):
+    """A tap dated days before the first batch counts; of two files in one batch the smaller seq is first."""
+    from datetime import datetime
+
+    from scanboard.sources.schemas import SCHEMAS
+    from scanboard.streaming import activity
+
+    def write(name, part, rows):
+        rows = [tuple(r.get(f.name) for f in SCHEMAS[name].fields) for r in rows]
+        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.mode("append").parquet(os.path.join(tmp_root, f"{name}.parquet"))
+
+    out, ckpt = os.path.join(tmp_root, "out"), os.path.join(tmp_root, "ckpt")
+    write("profiles", 0, [{"id": "a", "user_id": "u"}])
+    write("scans", 0, [])
+    write("leads", 0, [])
+    tap = {"profile_id": "a", "channel": "phone"}
+    write("card_taps", 0, [{**tap, "tap_id": 1, "tapped_at": datetime(2026, 1, 10)}])
+    activity.live_counters(spark, tmp_root, out, ckpt)
+    write("card_taps", 1, [{**tap, "tap_id": 2, "tapped_at": datetime(2026, 1, 5)}, {**tap, "tap_id": 1, "tapped_at": datetime(2026, 1, 10)}])
+    assert [r.taps for r in activity.live_counters(spark, tmp_root, out, ckpt).collect()] == [2]
+
+    event = {"event_id": "e", "received_at": datetime(2026, 1, 1), "created": 1, "type": "invoice.paid", "livemode": True}
+    write("billing_events", 0, [{**event, "seq": 1000}] + [{**event, "event_id": f"x{k}", "seq": 1001 + k} for k in range(50)])
+    write("billing_events", 1, [{**event, "seq": 0}])
+    first = SB.dedupe_deliveries(spark, tmp_root, f"{out}2", f"{ckpt}2").where("event_id = 'e'").collect()
+    assert [r.seq for r in first] == [0]

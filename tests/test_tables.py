@@ -62,24 +62,6 @@ def test_conform_schema_defaults(spark):
     assert T.conform_schema(subs, "subscriptions").collect()[0].interval == "month"
 
 
-def test_enrichment_fills_only_missing_values(spark):
-    obj = {"id": "in_1", "object": None, "client_reference_id": None, "customer": "cus", "subscription": None,
-           "status": None, "payment_status": None, "parent": None, "metadata": None, "current_period_end": None,
-           "trial_end": None}
-    events = spark.createDataFrame([(1, "e1", datetime(2024, 1, 31), 0, B.INVOICE_PAID, False, {"object": obj})],
-                                   BILLING_EVENTS)
-    invoices = spark.createDataFrame([("in_1", "sub_9")], "id string, subscription string")
-    meta = {"supabase_user_id": "u", "company_id": "co", "plan": "team10"}
-    provider = spark.createDataFrame([("sub_9", "cus", 1767225600, None, meta)],
-                                     "id string, customer string, current_period_end bigint, trial_end bigint, "
-                                     "metadata map<string,string>")
-    parsed = B.parse_billing_events(B.enrich_billing_events(events, invoices, provider)).collect()[0]
-    assert parsed.code == "ok" and parsed.subscription_id == "sub_9" and parsed.seats == 10
-    assert parsed.period_end == datetime(2026, 1, 1)
-    bare = B.parse_billing_events(events).collect()[0]
-    assert bare.code == "no_subscription"
-
-
 def test_sql_surface(spark):
     from scanboard.plans.analytics import portal_sql_views
 
