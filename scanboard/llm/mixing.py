@@ -128,9 +128,10 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix with their columns, each as often as it is taken."""
     copies = mix_sources(docs, **options).where("copies > 0").select(
         F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "copies")
-    same = docs.doc_id.eqNullSafe(F.col("_id")) & docs.source.eqNullSafe(F.col("_source"))
-    repeated = docs.join(copies, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return repeated.select(*[docs[c] for c in docs.columns])
+    same = docs["doc_id"].eqNullSafe(copies["_id"]) & docs["source"].eqNullSafe(copies["_source"])
+    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    repeated = docs.join(copies, same).select(row, F.explode(F.sequence(F.lit(1), copies["copies"].cast("int"))))
+    return repeated.select(*[F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def mix_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

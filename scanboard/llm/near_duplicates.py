@@ -207,8 +207,10 @@ def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     Of rows that share a ``doc_id`` one stays; rows without one all stay.
     """
     gone = near_duplicates(docs, **options).where("not kept").select("doc_id").distinct()
-    row = F.when(docs["doc_id"].isNull(), F.monotonically_increasing_id())
-    return docs.join(gone, "doc_id", "left_anti").withColumn("_row", row).dropDuplicates(["doc_id", "_row"]).select(*docs.columns)
+    rows = docs.join(gone, "doc_id", "left_anti").select(
+        F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["doc_id"].alias("id"),
+        F.when(docs["doc_id"].isNull(), F.monotonically_increasing_id()).alias("number"))
+    return rows.dropDuplicates(["id", "number"]).select(*[F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

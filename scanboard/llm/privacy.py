@@ -207,8 +207,8 @@ def sanitise(docs: DataFrame, **options) -> DataFrame:
     ``text``; all columns are kept, and texts without any stay as they are."""
     found = (find_personal_data(docs, **options).where(F.size("spans") > 0)
              .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.first("spans").alias("_spans")))
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key"))
-    text = F.when(F.col("_spans").isNull(), docs["text"]).otherwise(redact(docs["text"], F.col("_spans")))
+    same = docs["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"].cast("string")) == found["_key"])
+    text = F.when(found["_spans"].isNull(), docs["text"]).otherwise(redact(docs["text"], found["_spans"]))
     return docs.join(found, same, "left").select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
 
 
