@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ BUCKETS = 1 << 15
 DIMENSIONS = 16
 SAMPLE_PER_LANGUAGE = 1500
 EPOCHS = 4
+MAX_LANGUAGES = 512  # the most frequent ones
 KEPT_SHARE = 0.999
 
 _LOWER = np.arange(256, dtype=np.uint64)
@@ -75,8 +77,8 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                      for k in range(end - first)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(first, end - first), batch.column(2).slice(first, end - first),
-                 pa.array([f[0] for f in found], pa.list_(pa.int32())),
-                 pa.array([f[1] for f in found], pa.list_(pa.int64()))], names=["lang", "part", "buckets", "times"])
+                 pa.array([f[0].astype(np.int16) for f in found], pa.list_(pa.int16())),
+                 pa.array([f[1].astype(np.int32) for f in found], pa.list_(pa.int32()))], names=["lang", "part", "buckets", "times"])
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -121,12 +123,13 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, epochs:
     prepare(labelled.sparkSession)
     known = labelled.where("lang is not null and text is not null").select(F.col("lang").cast("string"), "text", "doc_id")
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    counts = known.groupBy("lang").count()
-    sample = (known.join(counts, "lang").where(draw * F.col("count") < per_language)
+    # At most MAX_LANGUAGES rows, so the texts stay where they are.
+    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES)
+    sample = (known.join(F.broadcast(counts), "lang").where(draw * F.col("count") < per_language)
               .select("lang", "text", F.pmod(F.hash("doc_id"), F.lit(5)).alias("part")))
-    rows = sample.mapInArrow(_bags, "lang string, part int, buckets array<int>, times array<bigint>").toArrow()
-    rows = rows.filter(pa.array([len(b) > 0 for b in rows["buckets"]], pa.bool_())).sort_by("lang")
-    languages = sorted(set(rows["lang"].to_pylist()))
+    rows = sample.mapInArrow(_bags, "lang string, part int, buckets array<smallint>, times array<int>").toArrow()
+    rows = rows.filter(pc.greater(pc.list_value_length(rows["buckets"]), 0))
+    languages = sorted(pc.unique(rows["lang"]).to_pylist())
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32), 0.0)
     labels = np.searchsorted(languages, rows["lang"].to_pylist())
