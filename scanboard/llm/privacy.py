@@ -7,8 +7,9 @@ reveals an entity: their normalised pointwise mutual information,
 
     log2(p(word, entity) / (p(word) p(entity))) / -log2 p(word, entity),
 
-is 1 for a word that stands only beside that entity.  Words above a first
-threshold are replaced by a placeholder, above a second one removed.
+is 1 for a word that stands only beside that entity.  Such a word names the
+entity wherever it stands, so all its occurrences are treated: above a first
+threshold they are replaced by a placeholder, above a second one removed.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanboard.llm.storage import may_contain, membership_filter, prepare, stored
-from scanboard.llm.words import pieces, text_bytes, word_hashes
+from scanboard.llm.words import pieces, span_hashes, text_bytes, word_hashes, word_spans
 
 KINDS = ("email", "ip", "card", "phone", "term")
 TERM = KINDS.index("term")
@@ -42,7 +43,7 @@ _DIGIT = re.compile("[0-9]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 _FOUND = ("spans array<struct<kind:int,start:int,end:int>>, "
-          "near array<struct<start:int,end:int,term:bigint,entity:bigint>>, entities array<bigint>")
+          "near array<struct<term:bigint,entity:bigint>>, entities array<bigint>")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -85,8 +86,8 @@ def find_entities(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def _surroundings(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
-    """``(number of the span, start, end)`` of the words beside each span that aren't part of one."""
+def _surroundings(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, str]]:
+    """The words beside each span that aren't part of one, with the span's number."""
     taken = sorted((start, end) for _, start, end in spans)
     for k, (_, start, end) in enumerate(spans):
         low, high = max(0, start - WINDOW_CHARS), min(len(text), end + WINDOW_CHARS)
@@ -94,7 +95,7 @@ def _surroundings(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tupl
         after = [m.span() for m in _WORD.finditer(text, end, high)][:WINDOW]
         for a, b in before + after:
             if b - a >= 3 and any(c.isalpha() for c in text[a:b]) and not any(s < b and a < e for s, e in taken):
-                yield k, a, b
+                yield k, text[a:b]
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,17 +110,16 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 entities.append(names)
                 beside = []
                 if found:
-                    for k, a, b in _surroundings(text, found):
-                        beside.append({"start": a, "end": b, "term": len(words), "entity": names[k]})
-                        words.append(text[a:b])
+                    for k, word in _surroundings(text, found):
+                        beside.append({"term": len(words), "entity": names[k]})
+                        words.append(word)
                 near.append(beside)
             hashes = word_hashes(*text_bytes(pa.array(words, pa.string())))[0].astype(np.int64).tolist()
             for beside in near:
                 for word in beside:
                     word["term"] = hashes[word["term"]]
             span_type = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]))
-            near_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("term", pa.int64()),
-                                            ("entity", pa.int64())]))
+            near_type = pa.list_(pa.struct([("term", pa.int64()), ("entity", pa.int64())]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(spans, span_type), pa.array(near, near_type), pa.array(entities, pa.list_(pa.int64())),
                  batch.column(1).slice(first, end - first)], names=["spans", "near", "entities", "row"])
@@ -136,6 +136,24 @@ def _count_terms(batches: Iterator[pa.RecordBatch], wanted) -> Iterator[pa.Recor
                 names=["term", "n"])
 
 
+def _find_terms(batches: Iterator[pa.RecordBatch], wanted) -> Iterator[pa.RecordBatch]:
+    """Where the wanted words stand, in code points."""
+    for batch in batches:
+        for first, end, data, offsets in pieces(batch.column(0)):
+            starts, ends, rows = word_spans(data, offsets)
+            words = span_hashes(data, starts, ends).astype(np.int64)
+            hits = np.flatnonzero(may_contain(wanted.value, words))
+            if len(hits) == 0:
+                continue
+            row = np.searchsorted(rows, hits, "right") - 1
+            points = np.zeros(len(data) + 1, np.int32)
+            np.cumsum((data & 0xC0) != 0x80, out=points[1:])
+            before = points[offsets[row]]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(1).slice(first, end - first).take(pa.array(row)), pa.array(words[hits]),
+                 pa.array(points[starts[hits]] - before), pa.array(points[ends[hits]] - before)], names=["row", "term", "start", "end"])
+
+
 def revealing_terms(texts: DataFrame, found: DataFrame, support: int) -> DataFrame:
     """``term``, ``entity`` and ``disclosure`` (0 to 1) of words that stand beside an entity in ``support`` documents."""
     beside = found.select("number", F.explode("near").alias("w")).select("number", "w.term", "w.entity")
@@ -164,26 +182,30 @@ def find_personal_data(docs: DataFrame, support: int = SUPPORT, generalise: floa
     Reads ``doc_id`` and ``text``.  Returns one row per input row:
     ``doc_id``, ``text_key`` (a hash of the text) and ``spans``, an array
     of ``kind`` (position in ``KINDS``), ``start``, ``end`` (code points,
-    end exclusive) and ``remove``, in that order.  Kind ``term`` marks
-    words whose disclosure is at least ``generalise``; ``remove`` is true
-    from the second threshold on.  A null or empty text has no spans;
+    end exclusive) and ``remove``, in that order.  Kind ``term`` marks every
+    occurrence, outside the other spans, of words whose disclosure is at
+    least ``generalise``; ``remove`` is true from the second threshold on.  A null or empty text has no spans;
     repeated rows and ids are treated row by row.
     """
     prepare(docs.sparkSession)
     texts = docs.select(F.col("text").cast("string").alias("text"),
                         F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("row"))
-    found = texts.mapInArrow(_find, f"{_FOUND}, row {texts.schema['row'].dataType.simpleString()}")
+    row_type = texts.schema["row"].dataType.simpleString()
+    found = texts.mapInArrow(_find, f"{_FOUND}, row {row_type}")
     found = stored(found.withColumn("number", F.monotonically_increasing_id()), "personal_data")
-    terms = revealing_terms(texts, found, support).where(F.col("disclosure") >= generalise)
-    marked = (found.select("number", F.explode("near").alias("w")).select("number", "w.*").join(terms, ["term", "entity"])
-              .groupBy("number", "start", "end").agg(F.max("disclosure").alias("disclosure"))
-              .groupBy("number").agg(F.collect_list(F.struct(
-                  F.lit(TERM).alias("kind"), "start", "end", (F.col("disclosure") >= remove).alias("remove"))).alias("terms")))
+    terms = stored(revealing_terms(texts, found, support).where(F.col("disclosure") >= generalise)
+                   .groupBy("term").agg((F.max("disclosure") >= remove).alias("remove")), "revealing_terms")
+    wanted = docs.sparkSession.sparkContext.broadcast(membership_filter(terms, "term"))
+    places = texts.mapInArrow(lambda it: _find_terms(it, wanted), f"row {row_type}, term bigint, start int, end int")
+    marked = (places.join(terms, "term").groupBy(F.col("row.doc_id").alias("_id"), F.col("row.text_key").alias("_key"))
+              .agg(F.collect_set(F.struct(F.lit(TERM).alias("kind"), "start", "end", "remove")).alias("terms")))
     base = F.transform("spans", lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end"),
                                                    F.lit(False).alias("remove")))
-    return found.join(marked, "number", "left").select(
+    apart = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (s.start < t.end) & (t.start < s.end)))
+    same = found["row.doc_id"].eqNullSafe(marked["_id"]) & (found["row.text_key"] == marked["_key"])
+    return found.join(marked, same, "left").select(
         "row.doc_id", "row.text_key", F.sort_array(F.when(F.col("terms").isNull(), base)
-                                                  .otherwise(F.concat(base, F.col("terms")))).alias("spans"))
+                                                  .otherwise(F.concat(base, apart))).alias("spans"))
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -146,7 +146,7 @@ def test_archives_round_trip(spark, tmp_root):
 def test_personal_data(spark):
     beside = "contact Zarquon at a.b@example.org now"
     rows = [(i, f"{sentence(20)} {beside} {sentence(20)}", "x") for i in range(12)]
-    rows += [(20, "ip 10.0.0.256 and 10.0.0.1, card 4111-1111-1111-1111, call +359 (88) 123-456.", "x"), (21, None, "x"), (22, "clean text", "x")]
+    rows += [(20, "ip 10.0.0.256 and 10.0.0.1, card 4111-1111-1111-1111, call +359 (88) 123-456.", "x"), (21, None, "x"), (22, "clean text", "x"), (23, "é zarquon called", "x")]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, _id string")
     found = {r.doc_id: r.spans for r in privacy.find_personal_data(table).select("doc_id", privacy.span_list(F.col("spans")).alias("spans")).collect()}
     assert found[20] == "ip:18:26,card:33:52,phone:59:76" and found[21] == found[22] == ""
@@ -156,6 +156,7 @@ def test_personal_data(spark):
     assert texts[20] == "ip 10.0.0.256 and [IP], card [CARD], call [PHONE]."
     # A name that stands only beside one address gives it away.
     assert all("[EMAIL]" in texts[i] and "Zarquon" not in texts[i] for i in range(12))
+    assert found[23] == "term:2:9" and "zarquon" not in texts[23]
     assert privacy.find_entities("1" * 50000 + "a" * 50000) == []
 
 
