@@ -121,6 +121,28 @@ def gap_sessions(df: DataFrame, key_cols: list[str], ts_col: str, tie_cols: list
             .drop("_pid", "_seq", "_prev", "_us", "_carry", "_local_no", "_offset"))
 
 
+def latest_before(df: DataFrame, events: DataFrame, keys: list[str], at: str, value: str, width: int,
+                  name: str = "latest") -> DataFrame:
+    """Add the latest event strictly before each row, by whole number ``at``, among those with equal ``keys``.
+
+    ``events`` has ``keys``, ``at`` and ``value``; ``name`` is a struct of
+    the last two, null where no event came before.  A key's rows are split
+    into slots of ``width`` along ``at``, each a window of its own; what
+    came before a slot is found on one row per key and slot.  So a key with
+    a third of all rows spreads over many tasks.
+    """
+    rows = df.select(*keys, at, F.struct(*df.columns).alias("_row"))
+    marks = events.select(*keys, at, F.struct(at, value).alias("_event"))
+    both = rows.unionByName(marks, allowMissingColumns=True).withColumn("_slot", F.floor(F.col(at) / width))
+    slots = both.groupBy(*keys, "_slot").agg(F.max("_event").alias("_last"))
+    earlier = Window.partitionBy(*keys).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    slots = slots.withColumn("_carried", F.max("_last").over(earlier)).drop("_last")
+    within = Window.partitionBy(*keys, "_slot").orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
+    found = both.withColumn("_within", F.max("_event").over(within)).where(F.col("_row").isNotNull())
+    return (found.join(slots, [*keys, "_slot"], "left")
+            .select("_row.*", F.coalesce("_within", "_carried").alias(name)))
+
+
 def ordered_listing(df: DataFrame, order: list[Column], per: list[str] | None = None, limit: int | None = None,
                     name: str = "position") -> DataFrame:
     """Rows numbered in ``order`` (within each ``per`` group), optionally

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from scanboard import DEFAULT_AS_OF
 from scanboard.functions import form_encode, iso_weekday, local_ts, ts_lit, week_start
-from scanboard.operators.common import row_number_by
+from scanboard.operators.common import latest_before, row_number_by
 
 SAVE_CHANNEL = "save_contact"
 
@@ -302,3 +302,30 @@ def employee_leads(admins: DataFrame, subs: DataFrame, profiles: DataFrame, lead
     card_leads = row_number_by(card_leads, ["profile_id"], [F.desc("created_at"), F.asc("lead_id")])
     return viewers.join(card_leads, "company_id", "inner").select(
         "viewer_id", "profile_id", "lead_id", "created_at", "client_name", "client_phone", "position")
+
+
+DAY_MICROS = 86_400_000_000
+
+
+def lead_response_times(leads: DataFrame, profiles: DataFrame, requests: DataFrame) -> DataFrame:
+    """Time from each lead to the card owner's next portal request, per card with leads.
+
+    Returns ``leads``, ``answered`` and the mean, exact median and largest
+    number of seconds of the answered ones.
+    """
+    owners = profiles.select(F.col("id").alias("profile_id"), F.col("user_id").alias("owner"))
+    # Time runs backwards here: the next request is the latest one before.
+    asked = leads.select("profile_id", "id", (-F.unix_micros("created_at")).alias("at")).join(owners, "profile_id")
+    calls = requests.where("caller_id is not null").select(
+        F.col("caller_id").alias("owner"), (-F.unix_micros("requested_at")).alias("at"), F.lit(True).alias("call"))
+    found = latest_before(asked, calls, ["owner"], "at", "call", DAY_MICROS, "answer")
+    times = found.select("profile_id", "id", (F.col("at") - F.col("answer.at")).alias("micros"))
+    answered = row_number_by(times.where("micros is not null"), ["profile_id"], [F.col("micros"), F.col("id")], "place")
+    counts = times.groupBy("profile_id").agg(
+        F.count(F.lit(1)).alias("leads"), F.count("micros").alias("answered"), (F.avg("micros") / 1e6).alias("mean_seconds"),
+        (F.max("micros") / 1e6).alias("max_seconds"))
+    middle = (answered.join(counts.select("profile_id", "answered"), "profile_id")
+              .where(F.abs(2 * F.col("place") - F.col("answered") - 1) <= 1)
+              .groupBy("profile_id").agg((F.avg("micros") / 1e6).alias("median_seconds")))
+    return counts.join(middle, "profile_id", "left").select(
+        "profile_id", "leads", "answered", "mean_seconds", "median_seconds", "max_seconds")

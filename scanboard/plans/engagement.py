@@ -17,6 +17,13 @@ def weekly_stats(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFra
     return E.weekly_stats(t.profiles, t.scans, t.leads, as_of)
 
 
+
+def lead_response_times(spark: SparkSession, base: str) -> DataFrame:
+    """Time from each lead to the card owner's next portal request, per card."""
+    t = TableSet(spark, base)
+    return E.lead_response_times(t.leads, t.profiles, t.portal_requests)
+
+
 WEEKLY_STATS_SQL = """
 SELECT p.id AS profile_id, p.name, p.email,
   (SELECT count(DISTINCT s.scan_id) FROM scans s
@@ -186,3 +193,16 @@ SELECT p.company_id, isodow(timezone('Europe/Sofia', s.scanned_at))::INTEGER AS
 FROM scans s JOIN profiles p ON s.profile_id = p.id
 WHERE p.company_id IS NOT NULL GROUP BY 1, 2, 3
 """
+
+LEAD_RESPONSE_TIMES_SQL = """
+WITH answers AS (
+  SELECT l.profile_id, l.id, l.created_at, min(r.requested_at) AS answered_at
+  FROM leads l JOIN profiles p ON p.id = l.profile_id
+  LEFT JOIN portal_requests r ON r.caller_id = p.user_id AND r.requested_at > l.created_at
+  GROUP BY l.profile_id, l.id, l.created_at)
+SELECT profile_id, count(*) AS leads, count(answered_at) AS answered,
+  avg(epoch_us(answered_at) - epoch_us(created_at)) / 1e6 AS mean_seconds,
+  median(epoch_us(answered_at) - epoch_us(created_at)) / 1e6 AS median_seconds,
+  max(epoch_us(answered_at) - epoch_us(created_at)) / 1e6 AS max_seconds
+FROM answers GROUP BY profile_id
+"""

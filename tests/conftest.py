@@ -9,7 +9,8 @@ if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
 TABLES = ["accounts", "profiles", "scans", "card_taps", "leads", "subscriptions", "company_admins",
-          "business_offers", "billing_events", "portal_requests", "roster_rows", "phrasebook"]
+          "business_offers", "billing_events", "portal_requests", "roster_rows", "phrasebook",
+          "page_segments", "enquiries"]
 
 
 def data_dir(name: str) -> str:

@@ -19,6 +19,7 @@ CASES = [
     (engagement.accumulate_saves, engagement.ACCUMULATE_SAVES_SQL),
     (engagement.conversion_funnel, engagement.CONVERSION_FUNNEL_SQL),
     (engagement.scan_heatmap, engagement.SCAN_HEATMAP_SQL),
+    (engagement.lead_response_times, engagement.LEAD_RESPONSE_TIMES_SQL),
     (access.admin_company, access.ADMIN_COMPANY_SQL),
     (access.company_entitlement, access.COMPANY_ENTITLEMENT_SQL),
     (access.viewer_entitlement, access.VIEWER_ENTITLEMENT_SQL),
@@ -38,6 +39,7 @@ CASES = [
     (subscriptions.company_health_report, subscriptions.COMPANY_HEALTH_REPORT_SQL),
     (text.normalize_text, text.NORMALIZE_TEXT_SQL),
     (text.resolve_language, text.RESOLVE_LANGUAGE_SQL),
+    (text.translation_gaps, text.TRANSLATION_GAPS_SQL),
     (portal.to_cents, portal.TO_CENTS_SQL),
     (tables.validate_tables, tables.VALIDATE_TABLES_SQL),
     (tables.export_leads, tables.EXPORT_LEADS_SQL),
