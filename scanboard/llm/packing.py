@@ -190,7 +190,7 @@ def pack_documents(docs: DataFrame, tokenizer_spec: str, length: int = LENGTH, e
     spark = docs.sparkSession
     prepare(spark)
     # Written first: range bounds are found by reading the keys once more.
-    tokens = stored(tokenised(docs, tokenizer_spec, end), "tokens")
+    tokens = stored(tokenised(docs, tokenizer_spec, end), "tokens", "zstd")
     along = (tokens.repartitionByRange("curve", "doc_id").sortWithinPartitions("curve", "doc_id").select("doc_id", "tokens"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     return along.mapInArrow(lambda it: _lay_out(it, length), f"doc_id {kind}, start bigint, length bigint, tokens binary, "
