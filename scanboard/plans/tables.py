@@ -62,12 +62,14 @@ def read_roster_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def roster_import(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, out_root: str | None = None,
-                  version: str | None = None) -> DataFrame:
+                  version: str | None = None, files: str | None = None) -> DataFrame:
     """Roster import outcomes; with ``out_root`` the new accounts and cards
-    are committed together (both or neither are published)."""
+    are committed together (both or neither are published).  ``files``
+    names CSV files or their folder, read in place of the stored lines."""
     ensure_utc(spark)
     t = TableSet(spark, base)
-    outcomes, accounts, profiles = I.import_roster(t.roster_rows, t.accounts, t.profiles, as_of)
+    lines = read_roster_files(spark, files) if files else t.roster_rows
+    outcomes, accounts, profiles = I.import_roster(lines, t.accounts, t.profiles, as_of)
     if out_root:
         commit_tables(spark, out_root, version or "roster", {"accounts": accounts, "profiles": profiles})
     return outcomes

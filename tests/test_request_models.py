@@ -341,3 +341,18 @@ def test_approximate_answers_within_bounds(spark, folder):
             rank = math.ceil(q * len(vals))
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(k - rank) for k in ranks) <= slack
+
+
+def test_roster_import_from_files(spark, tmp_root):
+    """Made-up roster files: one new person, one line without a login email, one repeated slug."""
+    from scanboard.sources.schemas import ROSTER_CSV
+
+    names = [f.name for f in ROSTER_CSV.fields]
+    lines = [{"slug": " New-Card ", "login_email": "new@staff.example"}, {"slug": "other"},
+             {"slug": "new-card", "login_email": "new@staff.example", "name": "Ана"}]
+    path = os.path.join(tmp_root, "team.csv")
+    with open(path, "w", encoding="utf-8") as file:
+        file.write("\n".join([",".join(names), *(",".join(line.get(n, "") for n in names) for line in lines)]) + "\n")
+    got = tables.roster_import(spark, data_dir("sf0.001"), files=path).orderBy("row_no").collect()
+    assert [(r.batch, r.row_no, r.slug, r.action) for r in got] == [
+        ("team.csv", 2, "new-card", "insert"), ("team.csv", 3, "other", "rejected"), ("team.csv", 4, "new-card", "update")]
