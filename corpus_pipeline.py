@@ -17,7 +17,8 @@ def keep_recognised_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return near_duplicates.without_near_duplicates(docs)
+    # 14 bands: a pair at the lower similarity is missed with a probability below 0.0001.
+    return near_duplicates.without_near_duplicates(docs, percent=80, bands=14)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

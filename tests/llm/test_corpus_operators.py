@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from scanboard.llm import archives, chat, fingerprints, language, mixing, near_duplicates, nearest, packing, privacy, scoring
 
 DOCS = "doc_id bigint, text string, lang string, source string, row string"  # "row" clashes with an internal name
@@ -67,6 +68,18 @@ def test_near_duplicate_families_match_all_pairs(spark):
     assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(df).collect()} == dict(enumerate(label))
 
 
+def test_training_corpus_keeps_one_of_each_pair_from_a_similarity_of_080(spark):
+    rows = []
+    for i in range(30):
+        words = [f"{w}{i}" for w in sentence(200).split()]
+        rows.append((2 * i, " ".join(words)))
+        for k in (40, 80, 120, 160):  # 176 of 216 shingles stay common: 0.815
+            words[k] = "changed"
+        rows.append((2 * i + 1, " ".join(words)))
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert sorted(r.doc_id for r in left.collect()) == list(range(0, 60, 2))
+
+
 def test_language_on_held_out_texts(spark):
     kinds = {"aa": ["weth", "thund", "shing", "thern"], "bb": ["eauq", "ouvre", "ière", "quoi"]}
     rows = [(i, sentence(12, kinds[k]), k) for i, k in enumerate(["aa", "bb"] * 60)]
