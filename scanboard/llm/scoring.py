@@ -4,9 +4,12 @@ The model predicts a text word by word in two factors: the class of the
 next word, given the words before it, and the word, given its class.  The
 class factor is a softmax over hashed features of the context: n-grams of
 the last words and of their classes, and skip features that leave some
-out.  It is trained by distributed gradient updates: in each round every
-task runs gradient steps on its share of the documents, and the weights
-are averaged.
+out.  The word factor is a softmax over the words of the class, arranged as
+a binary tree in which frequent words have short paths: every turn on the
+way to a word depends on the same features, and starts from the words'
+counts.  Both are trained by distributed gradient updates: in each round
+every task runs gradient steps on its share of the documents, and the
+weights are averaged.
 
 Words fall into classes by the company they keep (sums of fixed random
 vectors of the words around them, clustered).  Words too rare for that
@@ -17,6 +20,7 @@ are joined on the cluster.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,7 +38,10 @@ LEAST_COUNT = 3
 BUCKETS = 1 << 14
 ROUNDS = 2
 RATE = 0.3
+WORD_RATE = 0.2
 STEP_TOKENS = 1 << 15
+WORD_STEP_TOKENS = 1 << 12
+LEAST_TURN_BITS, MOST_TURN_BITS = 16, 23  # weights of the word factor follow the training tokens; bounded by a worker's memory
 COMPANY = 6  # dimensions of the vectors that describe a word's company
 REACH = 4  # words on each side that count as company
 
@@ -43,6 +50,16 @@ _PARTS = 64  # pieces in which weights are averaged
 _COMPANY = [f"c{k}" for k in range(COMPANY)]
 
 
+@dataclass
+class Turns:
+    """The turns from each class's root to its words, word after word."""
+
+    starts: np.ndarray  # of each word's turns, and one more entry
+    nodes: np.ndarray
+    right: np.ndarray
+    odds: np.ndarray  # of each node: log odds of its right side by word counts
+
+
 @dataclass
 class Vocabulary:
     """The frequent words in hash order, and what is known of all training tokens."""
@@ -52,7 +69,11 @@ class Vocabulary:
     classes: np.ndarray
     total: int  # training tokens
     distinct: int
-    class_counts: np.ndarray
+    turns: Turns
+
+    @property
+    def turn_bits(self) -> int:
+        return min(max((self.total // 8).bit_length(), LEAST_TURN_BITS), MOST_TURN_BITS)
 
     @property
     def rare_total(self) -> int:
@@ -112,6 +133,35 @@ def _cluster(company: np.ndarray, weights: np.ndarray, n: int, rounds: int = 12)
     return labels
 
 
+def _plan_turns(counts: np.ndarray, classes: np.ndarray) -> Turns:
+    """A Huffman tree over the words of each class."""
+    n = len(counts)
+    parent, right, odds = [-1] * (2 * n), [False] * (2 * n), []
+    for k in range(CLASSES - 1):
+        members = np.flatnonzero(classes == k)
+        heap = list(zip(counts[members].tolist(), members.tolist(), strict=True))
+        heapq.heapify(heap)
+        while len(heap) > 1:
+            (less, a), node = heapq.heappop(heap), n + len(odds)
+            more, b = heap[0]
+            heapq.heapreplace(heap, (less + more, node))
+            parent[a] = parent[b] = node
+            right[b] = True
+            odds.append(np.log(more / less))
+    parent, right = np.array(parent, np.int64), np.array(right, bool)
+    word = at = np.arange(n)
+    found = [(word[:0], at[:0], right[:0])]
+    while len(word):
+        up = parent[at]
+        inside = up >= 0
+        found.append((word[inside], up[inside] - n, right[at[inside]]))
+        word, at = word[inside], up[inside]
+    words, nodes, sides = (np.concatenate(c) for c in zip(*found, strict=True))
+    order = np.argsort(words, kind="stable")
+    starts = np.concatenate(([0], np.cumsum(np.bincount(words, minlength=n)))).astype(np.int64)
+    return Turns(starts, nodes[order].astype(np.int32), sides[order], np.array(odds, np.float32))
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """``word`` (hash), ``n`` and the sums that describe its company, over all whole texts."""
     sums = [F.sum(c).alias(c) for c in ("n", *_COMPANY)]
@@ -136,7 +186,7 @@ def build_vocabulary(counts: DataFrame, size: int = VOCABULARY, least: int = LEA
     n = found["n"].to_numpy()[order]
     company = np.stack([found[c].to_numpy()[order] for c in _COMPANY], axis=1).astype(np.float64)
     classes = _cluster(company, n, CLASSES - 1) if len(n) else np.zeros(0, np.int64)
-    return Vocabulary(keys[order], n, classes, total, distinct, np.bincount(classes, n, CLASSES))
+    return Vocabulary(keys[order], n, classes, total, distinct, _plan_turns(n, classes))
 
 
 def _look_up(vocabulary: Vocabulary, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,7 +199,7 @@ def _look_up(vocabulary: Vocabulary, words: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _features(words: np.ndarray, classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Buckets of each token's context features, a column each."""
+    """Hashes of each token's context features, a column each."""
     n = len(words)
     since = np.arange(n) - np.repeat(rows[:-1], np.diff(rows))
 
@@ -164,7 +214,39 @@ def _features(words: np.ndarray, classes: np.ndarray, rows: np.ndarray) -> np.nd
     a, b, c, d = (back(kinds, k) for k in (1, 2, 3, 4))
     seeds = constants(51, 5)
     hashed = [one, one * seeds[0] + two, two, a * np.uint64(289) + b * np.uint64(17) + c, b * np.uint64(289) + c * np.uint64(17) + d]
-    return np.stack([(mix(h + seed) >> np.uint64(64 - 14)).astype(np.int64) for h, seed in zip(hashed, seeds, strict=True)], axis=1)
+    return np.stack([mix(h + seed) for h, seed in zip(hashed, seeds, strict=True)], axis=1)
+
+
+def _buckets(features: np.ndarray) -> np.ndarray:
+    return (features >> np.uint64(64 - 14)).astype(np.int64)
+
+
+def _turns(turns: Turns, weights: np.ndarray, place: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, ...]:
+    """All turns on the way to the tokens' words: the token, the weights used
+    (a row per feature), whether it goes right, and the log odds of that."""
+    token = np.flatnonzero(place >= 0)
+    first = turns.starts[place[token]]
+    lengths = turns.starts[place[token] + 1] - first
+    index = np.arange(lengths.sum()) + np.repeat(first - np.cumsum(lengths) + lengths, lengths)
+    token, node = np.repeat(token, lengths), turns.nodes[index]
+    salt = mix(node.astype(np.uint64) + np.uint64(1))
+    shift = np.uint64(65 - len(weights).bit_length())
+    used = np.stack([(((column[token] ^ salt) * np.uint64(0x9E3779B97F4A7C15)) >> shift).astype(np.int64) for column in features.T])
+    return token, used, turns.right[index], turns.odds[node] + weights[used].sum(axis=0)
+
+
+def _learn_turns(turns: Turns, weights: np.ndarray, squares: np.ndarray, slope: np.ndarray, place: np.ndarray,
+                 features: np.ndarray) -> None:
+    """One gradient step; ``slope`` is all zero before and after."""
+    _, used, right, odds = _turns(turns, weights, place, features)
+    error = (1 / (1 + np.exp(-odds)) - right).astype(np.float32)
+    used = used.ravel()
+    np.add.at(slope, used, np.tile(error, features.shape[1]))
+    step = slope[used]  # equal wherever a weight is used again, so each is set once
+    total = squares[used] + step * step
+    squares[used] = total
+    weights[used] = weights[used] - np.float32(WORD_RATE) * step / np.sqrt(total)
+    slope[used] = 0
 
 
 def _class_probabilities(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -179,15 +261,20 @@ def _class_probabilities(weights: np.ndarray, features: np.ndarray) -> np.ndarra
 
 def _train(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
     """Gradient steps on one task's documents; returns its weights in parts."""
-    vocabulary, weights = shared.value
-    weights = weights.copy()
+    vocabulary, weights, turn_weights = shared.value
+    weights, turn_weights = weights.copy(), turn_weights.copy()
     squares = np.full(weights.size, 1e-2)
+    turn_squares, slope = np.ones_like(turn_weights), np.zeros_like(turn_weights)
     columns, seen = np.arange(CLASSES), 0
     for batch in batches:
         for _, _, data, offsets in pieces(batch.column(0)):
             words, rows = tokens(data, offsets)
-            classes = _look_up(vocabulary, words)[1]
-            features = _features(words, classes, rows)
+            place, classes = _look_up(vocabulary, words)
+            hashes = _features(words, classes, rows)
+            for low in range(0, len(words), WORD_STEP_TOKENS):
+                _learn_turns(vocabulary.turns, turn_weights, turn_squares, slope, place[low:low + WORD_STEP_TOKENS],
+                             hashes[low:low + WORD_STEP_TOKENS])
+            features = _buckets(hashes)
             for low in range(0, len(words), STEP_TOKENS):
                 x, y = features[low:low + STEP_TOKENS], classes[low:low + STEP_TOKENS]
                 error = _class_probabilities(weights, x)
@@ -202,7 +289,8 @@ def _train(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch
     if seen:
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(_PARTS), pa.int32()), pa.array([float(seen)] * _PARTS),
-             pa.array([part.tobytes() for part in np.split(weights, _PARTS)], pa.binary())], names=["part", "seen", "weights"])
+             pa.array([a.tobytes() + b.tobytes() for a, b in zip(np.split(weights, _PARTS), np.split(turn_weights, _PARTS), strict=True)],
+                      pa.binary())], names=["part", "seen", "weights"])
 
 
 def _average(group: pa.Table) -> pa.Table:
@@ -212,35 +300,46 @@ def _average(group: pa.Table) -> pa.Table:
                     schema=pa.schema([("part", pa.int32()), ("seen", pa.float64()), ("weights", pa.binary())]))
 
 
-def train_classes(texts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> np.ndarray:
-    """Weights of the class softmax; each round learns from another share of the documents."""
+def train_weights(texts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of the class and word factors; each round learns from another share of the documents.
+
+    There is one learner per core, so what they return does not grow with the corpus.
+    """
     weights = np.zeros((BUCKETS, CLASSES), np.float32)
+    turn_weights = np.zeros(1 << vocabulary.turn_bits, np.float32)
+    learners = texts.sparkSession.sparkContext.defaultParallelism
     schema = "part int, seen double, weights binary"
     for k in range(rounds):
-        shared = texts.sparkSession.sparkContext.broadcast((vocabulary, weights))
-        share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == k).select("text")
+        shared = texts.sparkSession.sparkContext.broadcast((vocabulary, weights, turn_weights))
+        share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == k).select("text").coalesce(learners)
         parts = (share.mapInArrow(lambda it, shared=shared: _train(it, shared), schema)
                  .groupBy("part").applyInArrow(_average, schema).toArrow().sort_by("part"))
         if len(parts):
-            weights = np.concatenate([np.frombuffer(w.as_py(), np.float32) for w in parts["weights"]]).reshape(weights.shape)
-    return weights
+            both = np.stack([np.frombuffer(w.as_py(), np.float32) for w in parts["weights"]])
+            cut = weights.size // _PARTS
+            weights, turn_weights = both[:, :cut].reshape(weights.shape), both[:, cut:].ravel()
+    return weights, turn_weights
 
 
 def _score(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
     """Sums over each text's tokens, and the rare ones, whose counts are joined later."""
-    vocabulary, weights = shared.value
+    vocabulary, weights, turn_weights = shared.value
     count_logs = np.append(np.log10(vocabulary.counts + 1.0), 0.0)
-    within = np.append(np.log10(vocabulary.counts / vocabulary.class_counts[vocabulary.classes]), 0.0)
     for batch in batches:
         for first, end, data, offsets in pieces(batch.column(0)):
             words, rows = tokens(data, offsets)
             place, classes = _look_up(vocabulary, words)
-            features = _features(words, classes, rows)
+            hashes = _features(words, classes, rows)
+            features, within = _buckets(hashes), np.zeros(len(words))
+            for low in range(0, len(words), WORD_STEP_TOKENS):
+                some = place[low:low + WORD_STEP_TOKENS]
+                token, _, right, odds = _turns(vocabulary.turns, turn_weights, some, hashes[low:low + WORD_STEP_TOKENS])
+                within[low:low + len(some)] = np.bincount(token, -np.logaddexp(0, np.where(right, -odds, odds)), len(some)) / np.log(10)
             chosen = np.empty(len(words))
             for low in range(0, len(words), STEP_TOKENS):
                 y = classes[low:low + STEP_TOKENS]
                 chosen[low:low + len(y)] = _class_probabilities(weights, features[low:low + STEP_TOKENS])[np.arange(len(y)), y]
-            model = np.log10(np.maximum(chosen, 1e-30)) + within[place]
+            model = np.log10(np.maximum(chosen, 1e-30)) + within
             rare = place < 0
             index = np.zeros(len(words) + 1, np.int64)
             np.cumsum(rare, out=index[1:])
@@ -266,8 +365,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     docs, training = (d.select("doc_id", F.col("text").cast("string").alias("text")) for d in (docs, training))
     counts = count_words(training)
     vocabulary = build_vocabulary(counts)
-    weights = train_classes(training, vocabulary)
-    shared = spark.sparkContext.broadcast((vocabulary, weights))
+    shared = spark.sparkContext.broadcast((vocabulary, *train_weights(training, vocabulary)))
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = docs.select("text", "doc_id").mapInArrow(
         lambda it: _score(it, shared), f"doc_id {kind}, n_tokens bigint, count_logs double, model double, rare array<bigint>")

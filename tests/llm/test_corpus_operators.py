@@ -215,6 +215,16 @@ def test_scores_beat_word_counts_on_unseen_texts(spark):
     assert alone.train_tokens == 0 and alone.n_known == 0 and alone.base_score == 0
 
 
+def test_scores_learn_which_word_of_a_class_follows(spark):
+    pairs = range(40)
+    learn = [(i, " ".join(f"first{k} second{k}" for k in RND.choices(pairs, k=50))) for i in range(3000)]
+    asked = [(100 * a + b, f"first{a} second{b}") for a in pairs for b in pairs]
+    table, questions = (spark.createDataFrame(r, "doc_id bigint, text string") for r in (learn, asked))
+    score = {r.doc_id: r.score for r in scoring.score_texts(questions, table).collect()}
+    # If only the class followed from the context, one word of each class could win: 15 of 40.
+    assert sum(max(pairs, key=lambda b: score[100 * a + b]) == a for a in pairs) >= 35
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert near_duplicates.near_duplicates(none).count() == 0
