@@ -47,7 +47,8 @@ def append_new(spark, clean: DataFrame, path: str, id_col: str, partition_col: s
     new = clean
     if path_exists(spark, path):
         first, last = clean.agg(F.min(partition_col), F.max(partition_col)).first()
-        have = spark.read.parquet(path).where(F.col(partition_col).between(F.lit(first), F.lit(last))).select(id_col)
+        same = F.col(partition_col).between(F.lit(first), F.lit(last)) | F.col(partition_col).isNull()
+        have = spark.read.parquet(path).where(same).select(id_col)
         new = clean.join(have, id_col, "left_anti")
     new.write.mode("append").partitionBy(partition_col).parquet(path)
     return new

@@ -59,7 +59,8 @@ def not_applied(batch: DataFrame, root: str, table: str, batch_id: int, keys: li
 
     Applied keys are stored by the batches under ``table``, so a repeat is
     recognised however late it comes.  With ``day``, a date column that
-    repeats share, only stored keys of the batch's days are read.
+    repeats share, only stored keys of the batch's days, and
+    those without a day, are read.
     """
     spark = batch.sparkSession
     from scanboard.sources.sinks import version_path
@@ -71,7 +72,7 @@ def not_applied(batch: DataFrame, root: str, table: str, batch_id: int, keys: li
     done = spark.read.parquet(*paths)
     if day:
         first, last = batch.agg(F.min(day), F.max(day)).first()
-        done = done.where(F.col(day).between(F.lit(first), F.lit(last)))
+        done = done.where(F.col(day).between(F.lit(first), F.lit(last)) | F.col(day).isNull())
     return batch.join(done.select(*keys), keys, "left_anti")
 
 

@@ -201,3 +201,15 @@ def test_late_tap_counts_and_smallest_seq_wins(spark, tmp_root):
     write("billing_events", 1, [{**event, "seq": 0}])
     first = SB.dedupe_deliveries(spark, tmp_root, f"{out}2", f"{ckpt}2").where("event_id = 'e'").collect()
     assert [r.seq for r in first] == [0]
+
+
+def test_repeats_without_a_day_are_recognised(spark, tmp_root):
+    from scanboard.operators.ingest import append_new
+    from scanboard.streaming.common import commit_batch, not_applied
+
+    rows = spark.sql("select 'a' id, date'2026-01-05' day union all select 'b', null")
+    commit_batch(spark, f"{tmp_root}/state", 0, {"counted": rows})
+    assert not_applied(rows, f"{tmp_root}/state", "counted", 1, ["id"], "day").count() == 0
+    for _ in range(2):
+        append_new(spark, rows, f"{tmp_root}/table", "id", "day")
+    assert spark.read.parquet(f"{tmp_root}/table").count() == 2
