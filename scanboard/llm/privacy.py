@@ -219,10 +219,14 @@ def span_list(spans: Column) -> Column:
                                                                  s.end.cast("string"))), ",")
 
 
+def span_count(spans: Column, kind: int) -> Column:
+    """How many spans are of a kind."""
+    return F.size(F.filter(spans, lambda s: s.kind == kind)).cast("long")
+
+
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts and places of personal data in every document of the ``documents`` table."""
     found = find_personal_data(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(KINDS[:TERM])]
+    counts = [span_count(F.col("spans"), k).alias(f"n_{name}") for k, name in enumerate(KINDS[:TERM])]
     base = F.filter("spans", lambda s: s.kind < TERM)
     return found.select("doc_id", *counts, F.sha2(span_list(base), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))

@@ -22,6 +22,8 @@ BLOCK_BYTES = 1 << 17  # text whose prefix sums are held at once
 _SPACES = [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]
 _SOLID = np.ones(256, dtype=bool)
 _SOLID[_SPACES] = False
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[ord("A"):ord("Z") + 1] += 32
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -84,11 +86,14 @@ def pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, int
         row = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Byte starts and ends of all words, and each row's first word (one more entry than rows)."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, solid: np.ndarray = _SOLID) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte starts and ends of all words, and each row's first word (one more entry than rows).
+
+    ``solid`` tells for each byte value whether it belongs to words.
+    """
     if len(data) == 0:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.zeros(len(offsets), np.int64)
-    solid = _SOLID[data]
+    solid = solid[data]
     before = np.empty(len(data), bool)
     before[0] = False
     before[1:] = solid[:-1]
@@ -102,6 +107,19 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def spelled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, gap: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of spans one after another, A-Z in lower case, each followed by ``gap`` spaces, and their offsets."""
+    size = ends - starts
+    offsets = np.zeros(len(starts) + 1, np.int64)
+    np.cumsum(size + gap, out=offsets[1:])
+    if gap == 0:
+        return _LOWER[data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], size)]], offsets
+    out = np.full(offsets[-1], 0x20, np.uint8)
+    step = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    out[np.repeat(offsets[:-1], size) + step] = _LOWER[data[np.repeat(starts, size) + step]]
+    return out, offsets
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of ascending, non-overlapping byte spans, equal for spans that differ only in A-Z case.
 
