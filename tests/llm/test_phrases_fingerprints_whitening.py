@@ -164,7 +164,7 @@ def test_whiten(spark, monkeypatch):
     plain = (away / len(x)) @ v[:, :1:-1] / np.sqrt(e[:1:-1])
     white = got.whitened.to_numpy()[8:].reshape(-1, 4)  # without the repeated row
     assert np.allclose(np.abs(white), np.abs(plain[2:]), atol=1e-8)
-    assert np.allclose(got.explained.head(4), e[:1:-1] / e.sum())
+    assert np.allclose(got.explained.tail(4), e[:1:-1] / e.sum())
     for none in (table.where("false"), table.where("vec_id = 1"), table.where("vec_id = 900")):
         assert whitening.whiten(none).collect() == []
     odd = spark.createDataFrame([([1.0, None],), ([float("nan")],), (None,), ([-0.001],)], "v array<double>")
