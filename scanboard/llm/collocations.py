@@ -26,9 +26,9 @@ from scanboard.llm.words import mix, pieces, span_hashes, spelled, word_spans
 
 SIDE = 1 << 10  # ranks along a tile's side
 RANKS = 1 << 20  # units that get a rank, so at most a million tiles
-TILES = 12  # dense tiles that a task holds, 8 MB each
-FILLED = SIDE * SIDE // 16  # pairs in a piece of text that make a tile dense
-PIECE = 1 << 24  # bytes of text counted at once
+TILES = 8  # dense tiles that a task holds, 8 MB each
+FILLED = SIDE * SIDE // 32  # pairs in a piece of text that make a tile dense
+PIECE = 1 << 22  # bytes of text counted at once
 ABSENT = np.int64(1 << 62)
 SALTS = 64
 
