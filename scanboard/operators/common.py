@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LONG_MIN = -(2 ** 63)
+SLOT = 100_000  # requests of a log whose answers are looked up in one window
 
 
 def desc_ts(c: Column | str, nulls_first: bool = False) -> Column:
@@ -143,6 +144,23 @@ def latest_before(df: DataFrame, events: DataFrame, keys: list[str], at: str, va
             .select("_row.*", F.coalesce("_within", "_carried").alias(name)))
 
 
+def sum_before(df: DataFrame, keys: list[str], at: str, value: str, width: int, name: str) -> DataFrame:
+    """Add the sum of ``value`` over the rows strictly before each row, by
+    whole number ``at``, among those with equal ``keys`` (0 if there are none).
+
+    A key's rows are split into slots of ``width`` as in ``latest_before``,
+    so a key with a third of all rows spreads over many tasks.
+    """
+    df = df.withColumn("_slot", F.floor(F.col(at) / width))
+    slots = df.groupBy(*keys, "_slot").agg(F.sum(value).alias("_sum"))
+    earlier = Window.partitionBy(*keys).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    slots = slots.withColumn("_carried", F.sum("_sum").over(earlier)).drop("_sum")
+    within = Window.partitionBy(*keys, "_slot").orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
+    total = F.coalesce("_within", F.lit(0)) + F.coalesce("_carried", F.lit(0))
+    return (df.withColumn("_within", F.sum(value).over(within)).join(slots, [*keys, "_slot"], "left")
+            .withColumn(name, total).drop("_slot", "_within", "_carried"))
+
+
 def ordered_listing(df: DataFrame, order: list[Column], per: list[str] | None = None, limit: int | None = None,
                     name: str = "position") -> DataFrame:
     """Rows numbered in ``order`` (within each ``per`` group), optionally
