@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,25 +29,31 @@ def read_stream(spark: SparkSession, base: str, name: str, files_per_batch: int
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
 
-def batch_version(batch_id: int) -> str:
-    return f"{batch_id:012d}"
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """The first delivery (smallest ``seq``) of every event in a micro-batch.
 
+    Spark's state store keeps one row per ``event_id`` and looks up only
+    those of the batch, so a redelivery is recognised however late it comes
+    and a batch's work does not grow with the history.  For update mode: a
+    redelivered event returns with its first delivery, so what a batch
+    writes must merge by event or ``seq``.
+    """
+    first = F.min_by(F.struct(*feed.columns), "seq").alias("first")
+    return feed.groupBy("event_id").agg(first).select("first.*")
 
-def previous_state(spark: SparkSession, root: str, table: str, batch_id: int) -> DataFrame | None:
-    """The table as committed by the newest batch before ``batch_id``."""
-    version = batch_version(batch_id)
-    earlier = [v for v in committed_versions(spark, root) if v < version]
-    for v in reversed(earlier):
-        df = read_committed(spark, root, table, v)
-        if df is not None:
-            return df
-    return None
+
+def batch_version(batch_id: int) -> str:
+    return f"{batch_id:012d}"
 
 
 def commit_batch(spark: SparkSession, root: str, batch_id: int, tables: dict[str, DataFrame]) -> None:
     commit_tables(spark, root, batch_version(batch_id), tables)
 
 
+# Keyed state lives on disk and is checkpointed as changes, so it can outgrow the executors' memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_available(query_builder) -> None:
     """Start a stream that processes what is available, and wait for it."""
     q = query_builder.trigger(availableNow=True).start()
@@ -96,42 +105,49 @@ def read_versions(spark: SparkSession, root: str, table: str) -> DataFrame | Non
     return spark.read.parquet(*paths) if paths else None
 
 
-def commit_counts(spark: SparkSession, root: str, batch_id: int, delta: DataFrame, keys: list[str],
-                  cols: list[str], table: str, compact_every: int | None = None,
-                  others: dict[str, DataFrame] | None = None) -> None:
-    """Commit a micro-batch's counts as its own delta; every
-    ``compact_every`` batches also fold all deltas since the last compacted
-    totals into new totals.  ``others`` are committed with them.  A replayed
-    batch rewrites the same versions."""
-    tables = {f"{table}_delta": delta, **(others or {})}
-    every = compact_every or COMPACT_EVERY
-    if (batch_id + 1) % every == 0:
-        tables[table] = _fold_counts(spark, root, table, keys, cols, upto=batch_version(batch_id), extra=delta)
+def commit_deltas(spark: SparkSession, root: str, batch_id: int, deltas: dict[str, tuple[DataFrame, Callable]],
+                  others: dict[str, DataFrame] | None = None, compact_every: int | None = None) -> None:
+    """Commit what a micro-batch adds to each table as its own delta.
+
+    Each table comes with the function that merges its rows.  Every
+    ``compact_every`` batches all deltas since the last compacted table are
+    merged into a new one.  ``others`` are committed with them.  A replayed
+    batch rewrites the same versions.
+    """
+    tables = dict(others or {})
+    compact = (batch_id + 1) % (compact_every or COMPACT_EVERY) == 0
+    for name, (delta, merge) in deltas.items():
+        tables[f"{name}_delta"] = delta
+        if compact:
+            tables[name] = read_merged(spark, root, name, merge, upto=batch_version(batch_id), extra=delta)
     commit_batch(spark, root, batch_id, tables)
 
 
-def _fold_counts(spark: SparkSession, root: str, table: str, keys: list[str], cols: list[str],
-                 upto: str | None = None, extra: DataFrame | None = None) -> DataFrame | None:
+def read_merged(spark: SparkSession, root: str, table: str, merge: Callable[[DataFrame], DataFrame],
+                upto: str | None = None, extra: DataFrame | None = None) -> DataFrame | None:
+    """The table as of now (or before version ``upto``): the last compacted
+    version merged with every later delta, and ``extra`` rows."""
     from scanboard.sources.sinks import version_path
 
-    totals_versions = [v for v in _versions_with(spark, root, table) if upto is None or v < upto]
-    base_version = totals_versions[-1] if totals_versions else None
-    parts = []
-    if base_version is not None:
-        parts.append(spark.read.parquet(version_path(root, table, base_version)))
-    for v in _versions_with(spark, root, f"{table}_delta"):
-        if (base_version is None or v > base_version) and (upto is None or v < upto):
-            parts.append(spark.read.parquet(version_path(root, f"{table}_delta", v)))
-    if extra is not None:
-        parts.append(extra)
-    if not parts:
-        return None
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
+    full = [v for v in _versions_with(spark, root, table) if upto is None or v < upto]
+    paths = [version_path(root, table, full[-1])] if full else []
+    paths += [version_path(root, f"{table}_delta", v) for v in _versions_with(spark, root, f"{table}_delta")
+              if (not full or v > full[-1]) and (upto is None or v < upto)]
+    parts = [spark.read.parquet(path) for path in paths] + ([] if extra is None else [extra])
+    return merge(reduce(DataFrame.unionByName, parts)) if parts else None
+
+
+def _summed(keys: list[str], cols: list[str]) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: rows.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
+
+
+def commit_counts(spark: SparkSession, root: str, batch_id: int, delta: DataFrame, keys: list[str],
+                  cols: list[str], table: str, compact_every: int | None = None,
+                  others: dict[str, DataFrame] | None = None) -> None:
+    """Commit a micro-batch's counts, which add up over the batches."""
+    commit_deltas(spark, root, batch_id, {table: (delta, _summed(keys, cols))}, others, compact_every)
 
 
 def read_counts(spark: SparkSession, root: str, table: str, keys: list[str], cols: list[str]) -> DataFrame | None:
     """Current totals: the last compacted totals plus every later delta."""
-    return _fold_counts(spark, root, table, keys, cols)
+    return read_merged(spark, root, table, _summed(keys, cols))

@@ -43,6 +43,10 @@ def test_subscription_stream_restart_equals_batch(spark, tmp_root):
     streamed = SB.subscription_stream(spark, feed_dir, out, ckpt, files_per_batch=1)
     batch = B.apply_billing_events(read_table(spark, src, "billing_events"))
     assert sorted(streamed.collect()) == sorted(batch.select(*B.STATE_COLUMNS).collect())
+    # A batch writes only what its own events concern, not the history.
+    own = B.subscription_marks(B.parse_billing_events(spark.read.parquet(files[1]))).select("key")
+    written = spark.read.parquet(os.path.join(out, "subscription_marks_delta", "version=000000000001")).select("key")
+    assert sorted(own.collect()) == sorted(written.collect())
 
 
 def test_stream_boss_flags_equal_batch(spark, tmp_root):
