@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanboard.operators.common import desc_ts, first_by, row_number_by
-from scanboard.operators.graph import connected_components
+from scanboard.operators.graph import connected_components, follow_links
 
 
 def newest_first():
@@ -74,44 +74,49 @@ def assignment_lists(profiles: DataFrame) -> DataFrame:
 def manager_chains(profiles: DataFrame) -> DataFrame:
     """Follow manager links upward from every card.
 
-    The walk advances all cards at once, one self-join per step, and
-    stops each card at a missing link (``root``), a link to no card
-    (``dangling``) or a revisited account (``cycle``).  Steps are
-    checkpointed so the plan stays short.
+    Returns ``profile_id``, ``depth`` (manager cards reached), ``top_user_id``
+    (owner of the last one) and why the walk ended: ``root`` (no link),
+    ``dangling`` (a link to no card) or ``cycle`` (the next card's owner was
+    visited before).
+
+    All walks use an account's newest card, so they are steps in one graph
+    of accounts, followed by doubling: a chain of a thousand managers takes
+    ten rounds.  An account's older cards can have another manager; if their
+    walk comes back to that account, it ends there.
     """
-    from scanboard.session import shared_dir
-
-    shared_dir(profiles.sparkSession)
-    mgr = manager_cards(profiles).select("_mgr_user", F.col("_mgr_card").alias("_next"))
-    link = profiles.select(F.col("id").alias("_card"), F.col("user_id").alias("_user"),
-                           F.col("parent_boss_id").alias("_parent"))
-    next_card = (link.join(mgr, F.col("_parent") == F.col("_mgr_user"), "left")
-                 .select("_card", "_user", "_parent", "_next")).checkpoint()
-    walk = profiles.select(F.col("id").alias("profile_id"), F.col("id").alias("cur"), F.lit(0).alias("depth"),
-                           F.array("user_id").alias("seen"), F.lit(None).cast("string").alias("end"))
-    walk = walk.checkpoint()
-    while True:
-        step = walk.join(next_card, F.col("cur") == F.col("_card"), "left")
-        no_link = F.col("_parent").isNull() | (F.col("_parent") == "")
-        nxt_user = F.col("_nuser")
-        step = step.join(link.select(F.col("_card").alias("_ncard"), F.col("_user").alias("_nuser")),
-                         F.col("_next") == F.col("_ncard"), "left")
-        end = (F.when(F.col("end").isNotNull(), F.col("end"))
-               .when(no_link, F.lit("root"))
-               .when(F.col("_next").isNull(), F.lit("dangling"))
-               .when(F.array_contains("seen", nxt_user), F.lit("cycle")))
-        moving = F.col("end").isNull() & end.isNull()
-        walk = step.select(
-            "profile_id",
-            F.when(moving, F.col("_next")).otherwise(F.col("cur")).alias("cur"),
-            F.when(moving, F.col("depth") + 1).otherwise(F.col("depth")).alias("depth"),
-            F.when(moving, F.array_append("seen", nxt_user)).otherwise(F.col("seen")).alias("seen"),
-            end.alias("end"),
-        ).checkpoint()
-        if walk.where(F.col("end").isNull()).isEmpty():
-            break
-    top = link.select(F.col("_card").alias("cur"), F.col("_user").alias("top_user_id"))
-    return walk.join(top, "cur", "left").select("profile_id", F.col("depth").cast("int"), "top_user_id", "end")
+    mgr = manager_cards(profiles).select(F.col("_mgr_user").alias("node"), F.col("_mgr_card").alias("card"))
+    cards = profiles.select(F.col("id").alias("profile_id"), "user_id", F.nullif("parent_boss_id", F.lit("")).alias("link"))
+    known = mgr.select(F.col("node").alias("next"))
+    cards = cards.join(known, F.col("link") == F.col("next"), "left").checkpoint()
+    links = mgr.join(cards, F.col("card") == F.col("profile_id")).select("node", "next", "link").checkpoint()
+    walks, lift = follow_links(links.select("node", "next"))
+    ends = walks.join(links.select(F.col("node").alias("last"), "link"), "last").select(
+        "node", "last", "steps", "circle", "on_circle", "to_circle", "place", "round",
+        F.when(F.col("circle").isNotNull(), "cycle").when(F.col("link").isNull(), "root").otherwise("dangling").alias("end")).checkpoint()
+
+    newest = cards.join(mgr.select(F.col("card").alias("profile_id"), "node"), "profile_id")
+    done = newest.join(ends, "node").select("profile_id", "steps", F.col("last").alias("top_user_id"), "end")
+    older = cards.join(mgr.select(F.col("card").alias("profile_id")), "profile_id", "left_anti")
+    own = ends.select(F.col("node").alias("user_id"), *[F.col(c).alias(f"own_{c}") for c in ("last", "steps", "circle", "on_circle", "to_circle", "place")])
+    older = older.join(ends.withColumnRenamed("node", "next"), "next", "left").join(own, "user_id", "left")
+    # How far the card's own account would be above its manager, if it is there at all.
+    same_circle = F.col("circle") == F.col("own_circle")
+    far = (F.when(F.col("next") == F.col("user_id"), 0)
+           .when(F.col("circle").isNull() & F.col("own_circle").isNull() & (F.col("last") == F.col("own_last")), F.col("steps") - F.col("own_steps"))
+           .when(same_circle & (F.col("own_to_circle") == 0), F.col("to_circle") + F.pmod(F.col("place") - F.col("own_place"), F.col("round")))
+           .when(same_circle & (F.col("on_circle") == F.col("own_on_circle")), F.col("to_circle") - F.col("own_to_circle")))
+    older = older.withColumn("far", far).checkpoint()
+    asked = older.where("far > 0").select("profile_id", "user_id", F.col("next").alias("at"), (F.col("far") - 1).alias("left"))
+    back = (lift(asked).join(links.select(F.col("node").alias("at"), F.col("next").alias("above")), "at").where("above = user_id")
+            .select("profile_id", F.col("at").alias("before")))
+    older = older.join(back, "profile_id", "left")
+    returns = F.coalesce(F.col("next") == F.col("user_id"), F.lit(False)) | F.col("before").isNotNull()
+    older = older.select("profile_id",
+                         F.when(returns, F.col("far")).when(F.col("next").isNull(), 0).otherwise(F.col("steps") + 1).alias("steps"),
+                         F.when(returns, F.coalesce("before", "user_id")).otherwise(F.coalesce("last", "user_id")).alias("top_user_id"),
+                         F.when(returns, "cycle").when(F.col("link").isNull(), "root").when(F.col("next").isNull(), "dangling")
+                         .otherwise(F.col("end")).alias("end"))
+    return done.unionByName(older).select("profile_id", F.col("steps").cast("int").alias("depth"), "top_user_id", "end")
 
 
 def duplicate_card_groups(profiles: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC timestamps and adaptive execution, which
 # coalesces small shuffle partitions and splits skewed join partitions (a
@@ -59,6 +59,19 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under a new folder of the shared folder and read it back.
+
+    For steps that are repeated many times.  Unlike a checkpoint, the table
+    read back has its real size; a checkpoint keeps the planner's estimate,
+    and where each round joins the last one with itself, that estimate
+    doubles its digits every round until planning takes for ever.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

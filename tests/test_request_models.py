@@ -2,6 +2,7 @@
 on the small tables with nulls, repeated rows and case-variant keys."""
 
 import os
+import random
 import re
 import urllib.parse
 from datetime import datetime, timedelta, timezone
@@ -10,6 +11,7 @@ from zoneinfo import ZoneInfo
 import pyarrow.parquet as pq
 import pytest
 
+from scanboard.operators import directory
 from scanboard.plans import analytics, billing, portal, tables, text
 from tests.conftest import data_dir
 
@@ -249,9 +251,7 @@ def newest(cards):
                                         -(p["created_at"].timestamp() if p["created_at"] else 0), p["id"]))
 
 
-@pytest.mark.parametrize("folder", folders())
-def test_manager_chains(spark, folder):
-    profiles = rows(folder, "profiles")
+def chains(profiles):
     by_user = {}
     for p in newest(profiles):
         by_user.setdefault(p["user_id"], p)
@@ -271,8 +271,29 @@ def test_manager_chains(spark, folder):
                 seen.add(cur["user_id"])
                 depth += 1
         want[p["id"]] = (depth, cur["user_id"], end)
+    return want
+
+
+@pytest.mark.parametrize("folder", folders())
+def test_manager_chains(spark, folder):
     got = {r.profile_id: (r.depth, r.top_user_id, r.end) for r in analytics.manager_chains(spark, data_dir(folder)).collect()}
-    assert got == want
+    assert got == chains(rows(folder, "profiles"))
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_manager_chains_of_any_shape(spark, seed):
+    """Circles, tails into them, accounts with several cards, and a chain of a thousand managers."""
+    rnd = random.Random(seed)
+    users = [f"u{i}" for i in range(60)]
+    cards = [{"id": f"c{i}", "user_id": rnd.choice(users), "parent_boss_id": rnd.choice([None, "", "gone", *users * (1 + seed)]),
+              "created_at": datetime(2025, 1, 1, tzinfo=timezone.utc) + timedelta(days=i)} for i in range(130)]
+    table = spark.createDataFrame(cards, "id string, user_id string, parent_boss_id string, created_at timestamp, name string")
+    if seed == 0:
+        chain = {"id": "'l' || id", "user_id": "'v' || id", "parent_boss_id": "'v' || (id + 1)", "created_at": "cast(null as timestamp)", "name": "''"}
+        table = table.unionByName(spark.range(1000).selectExpr(*[f"{v} as {c}" for c, v in chain.items()]))
+        cards += [{"id": f"l{i}", "user_id": f"v{i}", "parent_boss_id": f"v{i + 1}", "created_at": None} for i in range(1000)]
+    got = directory.manager_chains(table)
+    assert {r.profile_id: (r.depth, r.top_user_id, r.end) for r in got.collect()} == chains(cards)
 
 
 @pytest.mark.parametrize("folder", folders())

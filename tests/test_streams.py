@@ -44,9 +44,12 @@ def test_subscription_stream_restart_equals_batch(spark, tmp_root):
     batch = B.apply_billing_events(read_table(spark, src, "billing_events"))
     assert sorted(streamed.collect()) == sorted(batch.select(*B.STATE_COLUMNS).collect())
     # A batch writes only what its own events concern, not the history.
-    own = B.subscription_marks(B.parse_billing_events(spark.read.parquet(files[1]))).select("key")
-    written = spark.read.parquet(os.path.join(out, "subscription_marks_delta", "version=000000000001")).select("key")
-    assert sorted(own.collect()) == sorted(written.collect())
+    def keys(rows):
+        return frozenset(r.key for r in rows.select("key").collect())
+
+    own = {keys(B.subscription_marks(B.parse_billing_events(spark.read.parquet(f)))) for f in files[:2]}
+    written = {keys(spark.read.parquet(os.path.join(out, "subscription_marks_delta", f"version={k:012d}"))) for k in (0, 1)}
+    assert own == written
 
 
 def test_stream_boss_flags_equal_batch(spark, tmp_root):
