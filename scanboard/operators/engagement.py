@@ -121,6 +121,41 @@ def digest_summary(stats: DataFrame, receipts: DataFrame | None = None) -> DataF
         F.count_if(queued & (F.col("_ok") == 0)).alias("failed"))
 
 
+WEEK = 7 * 86_400
+
+
+def digest_deliveries(profiles: DataFrame, scans: DataFrame, leads: DataFrame, receipts: DataFrame) -> DataFrame:
+    """How each digest run in ``receipts`` went, for all runs in one pass over the facts.
+
+    A card gets a digest if it had a scan or lead in the seven days before
+    the run that had arrived by then.  So a fact concerns the runs between
+    its arrival and seven days after it happened; facts meet runs by week
+    and no fact is compared with all runs.  A digest counts as ``sent`` if
+    any of its receipts says so, hence a retry counts once; ``stray``
+    receipts belong to no digest.
+    """
+    cards = reportable_profiles(profiles).select(F.col("id").alias("profile_id"))
+    runs = receipts.select("run_at").distinct()
+    facts = (scans.select("profile_id", F.col("scanned_at").alias("at"), F.col("received_at").alias("arrived"))
+             .unionByName(leads.select("profile_id", F.col("created_at").alias("at"), F.col("created_at").alias("arrived"))))
+    last = F.col("at") + F.expr("interval 7 days")
+    week = F.explode(F.sequence(F.floor(F.unix_seconds("arrived") / WEEK), F.floor(F.unix_seconds(last) / WEEK)))
+    facts = (facts.where(F.col("profile_id").isNotNull() & (F.col("arrived") < last))
+             .select("profile_id", "arrived", last.alias("last"), week.alias("week")))
+    digests = (facts.join(runs.withColumn("week", F.floor(F.unix_seconds("run_at") / WEEK)), "week")
+               .where((F.col("arrived") < F.col("run_at")) & (F.col("run_at") <= F.col("last")))
+               .select("run_at", "profile_id").distinct().join(cards, "profile_id", "left_semi").withColumn("queued", F.lit(True)))
+    answers = receipts.groupBy("run_at", "profile_id").agg(F.bool_or("delivered").alias("delivered"), F.count(F.lit(1)).alias("receipts"))
+    counted = (digests.join(answers, ["run_at", "profile_id"], "full_outer").groupBy("run_at").agg(
+        F.count("queued").alias("queued"), F.count_if(F.col("queued") & F.col("delivered")).alias("sent"),
+        F.count_if(F.col("queued") & ~F.col("delivered")).alias("failed"),
+        F.count_if(F.col("queued") & F.col("delivered").isNull()).alias("unanswered"),
+        F.coalesce(F.sum(F.when(F.col("queued").isNull(), F.col("receipts"))), F.lit(0)).alias("stray")))
+    every = cards.agg(F.count(F.lit(1)).alias("profiles"))
+    return counted.crossJoin(F.broadcast(every)).select(  # one row: the number of cards
+        "run_at", "profiles", "queued", (F.col("profiles") - F.col("queued")).alias("skipped"), "sent", "failed", "unanswered", "stray")
+
+
 def card_totals(profiles: DataFrame, scans: DataFrame, leads: DataFrame) -> DataFrame:
     """Lifetime scans, saves (stored counter, null as 0) and leads of every card."""
     cards = profiles.select(F.col("id").alias("profile_id"), "company_id", "name", "title", "avatar_url",

@@ -54,6 +54,33 @@ def weekly_digest_summary(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -
     return E.digest_summary(weekly_stats(spark, base, as_of))
 
 
+def digest_delivery_report(spark: SparkSession, base: str) -> DataFrame:
+    """Digests sent, failed and unanswered, per weekly run."""
+    t = TableSet(spark, base)
+    return E.digest_deliveries(t.profiles, t.scans, t.leads, t.table("delivery_receipts"))
+
+
+DIGEST_DELIVERY_REPORT_SQL = """
+WITH runs AS (SELECT DISTINCT run_at FROM delivery_receipts),
+cards AS (SELECT id FROM profiles WHERE email <> ''),
+digests AS (
+  SELECT r.run_at, c.id FROM runs r, cards c
+  WHERE c.id IN (SELECT profile_id FROM scans WHERE scanned_at >= r.run_at - INTERVAL 7 DAY AND received_at < r.run_at)
+     OR c.id IN (SELECT profile_id FROM leads WHERE created_at >= r.run_at - INTERVAL 7 DAY AND created_at < r.run_at)),
+answered AS (SELECT d.run_at, d.id, bool_or(x.delivered) AS ok FROM digests d
+             LEFT JOIN delivery_receipts x ON x.run_at = d.run_at AND x.profile_id = d.id GROUP BY ALL)
+SELECT r.run_at, (SELECT count(*) FROM cards) AS profiles,
+  (SELECT count(*) FROM digests d WHERE d.run_at = r.run_at) AS queued,
+  (SELECT count(*) FROM cards) - (SELECT count(*) FROM digests d WHERE d.run_at = r.run_at) AS skipped,
+  (SELECT count(*) FROM answered a WHERE a.run_at = r.run_at AND ok) AS sent,
+  (SELECT count(*) FROM answered a WHERE a.run_at = r.run_at AND NOT ok) AS failed,
+  (SELECT count(*) FROM answered a WHERE a.run_at = r.run_at AND ok IS NULL) AS unanswered,
+  (SELECT count(*) FROM delivery_receipts x WHERE x.run_at = r.run_at
+     AND NOT EXISTS (SELECT 1 FROM digests d WHERE d.run_at = x.run_at AND d.id = x.profile_id)) AS stray
+FROM runs r
+"""
+
+
 def card_overview(spark: SparkSession, base: str) -> DataFrame:
     """Lifetime scans, saves, leads and conversion per card."""
     t = TableSet(spark, base)

@@ -120,4 +120,5 @@ SCHEMAS: dict[str, StructType] = {
     "page_segments": PAGE_SEGMENTS,
     "enquiries": ENQUIRIES,
     "provider_exports": PROVIDER_EXPORTS,
+    "delivery_receipts": _s(("receipt_id", L), ("run_at", T), ("profile_id", S), ("delivered", B)),
 }

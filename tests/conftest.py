@@ -10,7 +10,7 @@ if ROOT not in sys.path:
 
 TABLES = ["accounts", "profiles", "scans", "card_taps", "leads", "subscriptions", "company_admins",
           "business_offers", "billing_events", "portal_requests", "roster_rows", "phrasebook",
-          "page_segments", "enquiries"]
+          "page_segments", "enquiries", "delivery_receipts"]
 
 
 def data_dir(name: str) -> str:

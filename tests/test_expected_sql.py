@@ -11,6 +11,7 @@ from tests.conftest import data_dir, duck, norm_rows
 CASES = [
     (engagement.weekly_stats, engagement.WEEKLY_STATS_SQL),
     (engagement.weekly_digest_summary, engagement.WEEKLY_DIGEST_SUMMARY_SQL),
+    (engagement.digest_delivery_report, engagement.DIGEST_DELIVERY_REPORT_SQL),
     (engagement.card_overview, engagement.CARD_OVERVIEW_SQL),
     (engagement.team_kpis, engagement.TEAM_KPIS_SQL),
     (engagement.leaderboard, engagement.LEADERBOARD_SQL),
