@@ -439,3 +439,13 @@ def test_exports_complete_events(spark):
     assert [got[k].code for k in (1, 2, 3, 4)] == ["ok", "no_subscription", "ok", "not_exported"]
     assert (got[1].subscription_id, got[1].customer_id, got[1].interval, got[1].trial_end) == ("s1", "cus", "year", None)
     assert got[1].period_end == datetime.fromtimestamp(1700000000) and got[3].period_end.month == 2
+
+
+def test_enriched_rows_without_terms_stay_out_of_the_state(spark, tmp_root):
+    from scanboard.plans import billing
+    from scanboard.sources.sinks import read_committed
+
+    billing.enrich_billing_events(spark, data_dir("sf0.01"), out_root=tmp_root)
+    state, rejects = (read_committed(spark, tmp_root, name) for name in ("provider_subscriptions", "enrich_rejects"))
+    assert state.count() > 0 and state.where("seats is null or seats = 0 or price_cents is null").isEmpty()
+    assert not rejects.where("code = 'ok'").isEmpty() and rejects.where("code = 'not_exported'").isEmpty()
