@@ -139,3 +139,31 @@ def test_scan_quarantine(spark, folder, tmp_root):
     tables.scan_ingest(spark, data_dir(folder), out_root=out)
     again = spark.read.parquet(f"{out}/scans")
     assert again.count() == first == clean.count() == again.select("scan_id").distinct().count()
+
+
+def test_many_rules_match_as_if_tried_in_order(spark):
+    """Thousands of rules with and without a fixed word; the first by priority that matches wins."""
+    import random
+
+    from pyspark.sql import functions as F
+
+    from scanboard.operators.text import pattern_matches
+
+    rnd = random.Random(3)
+    words = ["места", "карти", "abc", "abcd", "é", "план"]
+    shapes = [r"^(\d+) {a}\.$", r"^{a} (.+)$", r"^(.+) {a} (\d+)$", r"^{a}(.*)$", r"^(?:{a}|{b}) (\d+)$", r"^{a}+ (\d+)$", r"^({a} {b})$", r"^{a}? ?(\d+)$"]
+    rules = [("en", "pattern", rnd.choice([None, *range(900)]), rnd.choice(shapes).replace("{a}", rnd.choice(words)).replace("{b}", rnd.choice(words)), f"{i} $1 $")
+             for i in range(200)]
+    rules += [("en", "pattern", 1000 + i, f"^rule{chr(97 + i % 26)} no{chr(97 + i // 26 % 26)}{chr(97 + i // 676)} (.+)$", "$1$1") for i in range(5000)]
+    texts = {" ".join(rnd.choices([*words, "7", "12", "места.", "abcc"], k=rnd.randrange(1, 4))) for _ in range(300)} | {"rulea noaa x$1"}
+    book = spark.createDataFrame(rules, "lang string, kind string, priority int, source string, target string")
+    got = {r.text: r.filled for r in pattern_matches(spark.createDataFrame([("en", t) for t in texts], "lang string, text string"), book).collect()}
+    ordered = sorted(rules, key=lambda r: (1 << 30 if r[2] is None else r[2], r[3].encode(), r[4].encode()))
+    want = {}
+    for text in texts:
+        for _, _, _, regex, template in ordered:
+            m = re.search(regex, text)
+            if m:
+                want[text] = template.replace("$1", "\0").replace("\0", m[1] or "")
+                break
+    assert got == want and len(want) > 100
