@@ -28,6 +28,7 @@ HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 
 _INDEX = "page_id bigint, bundle string, frame int, offset int, length int"
+READ_TASKS = 10_000  # tasks among which bundles are shared out for reading
 _RECORDS = "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string"
 
 
@@ -199,7 +200,9 @@ def read_bundles(index: DataFrame) -> DataFrame:
     the stored payload; a revisit's are those of the page it refers to.
     """
     bundles = index.select("bundle").distinct()
-    return bundles.mapInArrow(_read, _RECORDS)
+    # The names are few and short, so Spark would read all bundles in one task unless told otherwise.
+    tasks = min(max(bundles.count(), 1), READ_TASKS)
+    return bundles.repartition(tasks).mapInArrow(_read, _RECORDS)
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

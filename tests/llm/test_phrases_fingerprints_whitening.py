@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from scanboard.llm import collocations, privacy, similar_fingerprints, whitening
+from scanboard.llm import archives, collocations, privacy, similar_fingerprints, whitening
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -177,3 +177,10 @@ def test_personal_data_counts(spark, tmp_root):
     spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_root}/documents.parquet")
     got = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in privacy.document_personal_data(spark, tmp_root).collect()}
     assert got == {1: (2, 1, 0, 0), 2: (0, 0, 1, 1), 3: (0, 0, 0, 0), 4: (0, 0, 0, 0)}
+
+
+def test_bundles_are_read_in_many_tasks(spark, tmp_root):
+    pages = spark.range(400).selectExpr("id as page_id", "'u' as url", "repeat(cast(id as string), 50) as html").repartition(4)
+    index = archives.write_bundles(pages, f"{tmp_root}/w")
+    records = archives.read_bundles(index).withColumn("task", F.spark_partition_id()).collect()
+    assert len(records) == 400 and len({r.bundle for r in index.collect()}) > 1 and len({r.task for r in records}) > 1
