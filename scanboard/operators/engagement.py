@@ -151,8 +151,8 @@ def digest_deliveries(profiles: DataFrame, scans: DataFrame, leads: DataFrame, r
         F.count_if(F.col("queued") & ~F.col("delivered")).alias("failed"),
         F.count_if(F.col("queued") & F.col("delivered").isNull()).alias("unanswered"),
         F.coalesce(F.sum(F.when(F.col("queued").isNull(), F.col("receipts"))), F.lit(0)).alias("stray")))
-    every = cards.agg(F.count(F.lit(1)).alias("profiles"))
-    return counted.crossJoin(F.broadcast(every)).select(  # one row: the number of cards
+    every = cards.agg(F.count(F.lit(1))).scalar()
+    return counted.withColumn("profiles", every).select(
         "run_at", "profiles", "queued", (F.col("profiles") - F.col("queued")).alias("skipped"), "sent", "failed", "unanswered", "stray")
 
 

@@ -145,8 +145,6 @@ def test_many_rules_match_as_if_tried_in_order(spark):
     """Thousands of rules with and without a fixed word; the first by priority that matches wins."""
     import random
 
-    from pyspark.sql import functions as F
-
     from scanboard.operators.text import pattern_matches
 
     rnd = random.Random(3)
