@@ -4,12 +4,13 @@ The model predicts a text word by word in two factors: the class of the
 next word, given the words before it, and the word, given its class.  The
 class factor is a softmax over hashed features of the context: n-grams of
 the last words and of their classes, and skip features that leave some
-out.  The word factor is a softmax over the words of the class, arranged as
-a binary tree in which frequent words have short paths: every turn on the
-way to a word depends on the same features, and starts from the words'
-counts.  Both are trained by distributed gradient updates: in each round
-every task runs gradient steps on its share of the documents, and the
-weights are averaged.
+out.  The word factor is factored once more: the words of a class, by
+frequency, fall into groups that are about equally likely, so that its most
+frequent words stand alone or nearly so.  A softmax that depends on the word
+before chooses the group, starting from the groups' counts; within its group
+a word's probability follows from its count.  Both softmaxes are trained by
+distributed gradient updates: in each round every task runs gradient steps
+on its share of the documents, and the weights are averaged.
 
 Words fall into classes by the company they keep (sums of fixed random
 vectors of the words around them, clustered).  Words too rare for that
@@ -20,7 +21,6 @@ are joined on the cluster.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,10 +38,11 @@ LEAST_COUNT = 3
 BUCKETS = 1 << 14
 ROUNDS = 2
 RATE = 0.3
-WORD_RATE = 0.2
+GROUPS = 32  # of the words in a class
+GROUP_RATE = 0.5
 STEP_TOKENS = 1 << 15
-WORD_STEP_TOKENS = 1 << 12
-LEAST_TURN_BITS, MOST_TURN_BITS = 16, 23  # weights of the word factor follow the training tokens; bounded by a worker's memory
+GROUP_STEP_TOKENS = 1 << 13
+LEAST_GROUP_BITS, MOST_GROUP_BITS = 10, 19  # buckets of the group softmax follow the training tokens; bounded by a worker's memory
 COMPANY = 6  # dimensions of the vectors that describe a word's company
 REACH = 4  # words on each side that count as company
 
@@ -50,16 +51,6 @@ _PARTS = 64  # pieces in which weights are averaged
 _COMPANY = [f"c{k}" for k in range(COMPANY)]
 
 
-@dataclass
-class Turns:
-    """The turns from each class's root to its words, word after word."""
-
-    starts: np.ndarray  # of each word's turns, and one more entry
-    nodes: np.ndarray
-    right: np.ndarray
-    odds: np.ndarray  # of each node: log odds of its right side by word counts
-
-
 @dataclass
 class Vocabulary:
     """The frequent words in hash order, and what is known of all training tokens."""
@@ -67,13 +58,18 @@ class Vocabulary:
     keys: np.ndarray
     counts: np.ndarray
     classes: np.ndarray
+    groups: np.ndarray
     total: int  # training tokens
     distinct: int
-    turns: Turns
 
     @property
-    def turn_bits(self) -> int:
-        return min(max((self.total // 8).bit_length(), LEAST_TURN_BITS), MOST_TURN_BITS)
+    def group_bits(self) -> int:
+        return min(max((self.total // 256).bit_length(), LEAST_GROUP_BITS), MOST_GROUP_BITS)
+
+    @property
+    def group_sizes(self) -> np.ndarray:
+        """Training tokens of each class (rows) and group."""
+        return np.bincount(self.classes * GROUPS + self.groups, self.counts, CLASSES * GROUPS).reshape(CLASSES, GROUPS)
 
     @property
     def rare_total(self) -> int:
@@ -133,33 +129,14 @@ def _cluster(company: np.ndarray, weights: np.ndarray, n: int, rounds: int = 12)
     return labels
 
 
-def _plan_turns(counts: np.ndarray, classes: np.ndarray) -> Turns:
-    """A Huffman tree over the words of each class."""
-    n = len(counts)
-    parent, right, odds = [-1] * (2 * n), [False] * (2 * n), []
-    for k in range(CLASSES - 1):
-        members = np.flatnonzero(classes == k)
-        heap = list(zip(counts[members].tolist(), members.tolist(), strict=True))
-        heapq.heapify(heap)
-        while len(heap) > 1:
-            (less, a), node = heapq.heappop(heap), n + len(odds)
-            more, b = heap[0]
-            heapq.heapreplace(heap, (less + more, node))
-            parent[a] = parent[b] = node
-            right[b] = True
-            odds.append(np.log(more / less))
-    parent, right = np.array(parent, np.int64), np.array(right, bool)
-    word = at = np.arange(n)
-    found = [(word[:0], at[:0], right[:0])]
-    while len(word):
-        up = parent[at]
-        inside = up >= 0
-        found.append((word[inside], up[inside] - n, right[at[inside]]))
-        word, at = word[inside], up[inside]
-    words, nodes, sides = (np.concatenate(c) for c in zip(*found, strict=True))
-    order = np.argsort(words, kind="stable")
-    starts = np.concatenate(([0], np.cumsum(np.bincount(words, minlength=n)))).astype(np.int64)
-    return Turns(starts, nodes[order].astype(np.int32), sides[order], np.array(odds, np.float32))
+def _group(counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Cut each class, by falling frequency, into groups with about equal shares of its tokens."""
+    order = np.lexsort((-counts, classes))
+    n, sizes = counts[order], np.bincount(classes, counts, CLASSES)
+    middle = np.cumsum(n) - n / 2 - (np.cumsum(sizes) - sizes)[classes[order]]
+    groups = np.empty(len(counts), np.int64)
+    groups[order] = np.clip(middle / sizes[classes[order]] * GROUPS, 0, GROUPS - 1)
+    return groups
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -186,7 +163,7 @@ def build_vocabulary(counts: DataFrame, size: int = VOCABULARY, least: int = LEA
     n = found["n"].to_numpy()[order]
     company = np.stack([found[c].to_numpy()[order] for c in _COMPANY], axis=1).astype(np.float64)
     classes = _cluster(company, n, CLASSES - 1) if len(n) else np.zeros(0, np.int64)
-    return Vocabulary(keys[order], n, classes, total, distinct, _plan_turns(n, classes))
+    return Vocabulary(keys[order], n, classes, _group(n, classes), total, distinct)
 
 
 def _look_up(vocabulary: Vocabulary, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -221,32 +198,30 @@ def _buckets(features: np.ndarray) -> np.ndarray:
     return (features >> np.uint64(64 - 14)).astype(np.int64)
 
 
-def _turns(turns: Turns, weights: np.ndarray, place: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, ...]:
-    """All turns on the way to the tokens' words: the token, the weights used
-    (a row per feature), whether it goes right, and the log odds of that."""
-    token = np.flatnonzero(place >= 0)
-    first = turns.starts[place[token]]
-    lengths = turns.starts[place[token] + 1] - first
-    index = np.arange(lengths.sum()) + np.repeat(first - np.cumsum(lengths) + lengths, lengths)
-    token, node = np.repeat(token, lengths), turns.nodes[index]
-    salt = mix(node.astype(np.uint64) + np.uint64(1))
-    shift = np.uint64(65 - len(weights).bit_length())
-    used = np.stack([(((column[token] ^ salt) * np.uint64(0x9E3779B97F4A7C15)) >> shift).astype(np.int64) for column in features.T])
-    return token, used, turns.right[index], turns.odds[node] + weights[used].sum(axis=0)
-
-
-def _learn_turns(turns: Turns, weights: np.ndarray, squares: np.ndarray, slope: np.ndarray, place: np.ndarray,
-                 features: np.ndarray) -> None:
-    """One gradient step; ``slope`` is all zero before and after."""
-    _, used, right, odds = _turns(turns, weights, place, features)
-    error = (1 / (1 + np.exp(-odds)) - right).astype(np.float32)
-    used = used.ravel()
-    np.add.at(slope, used, np.tile(error, features.shape[1]))
-    step = slope[used]  # equal wherever a weight is used again, so each is set once
-    total = squares[used] + step * step
-    squares[used] = total
-    weights[used] = weights[used] - np.float32(WORD_RATE) * step / np.sqrt(total)
-    slope[used] = 0
+def _group_buckets(features: np.ndarray, classes: np.ndarray, n: int) -> np.ndarray:
+    """Each token's row among the ``n`` of the group softmax: the word before, within the token's class."""
+    salts = constants(53, CLASSES)
+    return ((features[:, 0] ^ salts[classes]) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(65 - n.bit_length())).astype(np.int64)
+
+
+def _group_logs(sizes: np.ndarray) -> np.ndarray:
+    return np.log(np.maximum(sizes, 1e-9)).astype(np.float32)
+
+
+def _learn_groups(weights: np.ndarray, squares: np.ndarray, start: np.ndarray, buckets: np.ndarray, groups: np.ndarray) -> None:
+    """One gradient step; ``start`` has each token's logits by counts."""
+    order = np.argsort(buckets)
+    buckets = buckets[order]
+    error = start[order] + weights[buckets]
+    error -= error.max(axis=1, keepdims=True)
+    np.exp(error, out=error)
+    error /= error.sum(axis=1, keepdims=True)
+    error[np.arange(len(error)), groups[order]] -= 1
+    first = np.flatnonzero(np.concatenate(([True], buckets[1:] != buckets[:-1])))
+    step, rows = np.add.reduceat(error, first, axis=0), buckets[first]
+    total = squares[rows] + step * step
+    squares[rows] = total
+    weights[rows] -= np.float32(GROUP_RATE) * step / np.sqrt(total)
 
 
 def _class_probabilities(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -261,19 +236,20 @@ def _class_probabilities(weights: np.ndarray, features: np.ndarray) -> np.ndarra
 
 def _train(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
     """Gradient steps on one task's documents; returns its weights in parts."""
-    vocabulary, weights, turn_weights = shared.value
-    weights, turn_weights = weights.copy(), turn_weights.copy()
+    vocabulary, weights, group_weights = shared.value
+    weights, group_weights = weights.copy(), group_weights.copy()
     squares = np.full(weights.size, 1e-2)
-    turn_squares, slope = np.ones_like(turn_weights), np.zeros_like(turn_weights)
+    group_squares, logs = np.ones_like(group_weights), _group_logs(vocabulary.group_sizes)
     columns, seen = np.arange(CLASSES), 0
     for batch in batches:
         for _, _, data, offsets in pieces(batch.column(0)):
             words, rows = tokens(data, offsets)
             place, classes = _look_up(vocabulary, words)
             hashes = _features(words, classes, rows)
-            for low in range(0, len(words), WORD_STEP_TOKENS):
-                _learn_turns(vocabulary.turns, turn_weights, turn_squares, slope, place[low:low + WORD_STEP_TOKENS],
-                             hashes[low:low + WORD_STEP_TOKENS])
+            buckets, known = _group_buckets(hashes, classes, len(group_weights)), np.flatnonzero(place >= 0)
+            for low in range(0, len(known), GROUP_STEP_TOKENS):
+                some = known[low:low + GROUP_STEP_TOKENS]
+                _learn_groups(group_weights, group_squares, logs[classes[some]], buckets[some], vocabulary.groups[place[some]])
             features = _buckets(hashes)
             for low in range(0, len(words), STEP_TOKENS):
                 x, y = features[low:low + STEP_TOKENS], classes[low:low + STEP_TOKENS]
@@ -289,7 +265,7 @@ def _train(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch
     if seen:
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(_PARTS), pa.int32()), pa.array([float(seen)] * _PARTS),
-             pa.array([a.tobytes() + b.tobytes() for a, b in zip(np.split(weights, _PARTS), np.split(turn_weights, _PARTS), strict=True)],
+             pa.array([a.tobytes() + b.tobytes() for a, b in zip(np.split(weights, _PARTS), np.split(group_weights, _PARTS), strict=True)],
                       pa.binary())], names=["part", "seen", "weights"])
 
 
@@ -301,40 +277,46 @@ def _average(group: pa.Table) -> pa.Table:
 
 
 def train_weights(texts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
-    """Weights of the class and word factors; each round learns from another share of the documents.
+    """Weights of the class and group softmaxes; each round learns from another share of the documents.
 
     There is one learner per core, so what they return does not grow with the corpus.
     """
     weights = np.zeros((BUCKETS, CLASSES), np.float32)
-    turn_weights = np.zeros(1 << vocabulary.turn_bits, np.float32)
+    group_weights = np.zeros((1 << vocabulary.group_bits, GROUPS), np.float32)
     learners = texts.sparkSession.sparkContext.defaultParallelism
     schema = "part int, seen double, weights binary"
     for k in range(rounds):
-        shared = texts.sparkSession.sparkContext.broadcast((vocabulary, weights, turn_weights))
+        shared = texts.sparkSession.sparkContext.broadcast((vocabulary, weights, group_weights))
         share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == k).select("text").coalesce(learners)
         parts = (share.mapInArrow(lambda it, shared=shared: _train(it, shared), schema)
                  .groupBy("part").applyInArrow(_average, schema).toArrow().sort_by("part"))
         if len(parts):
             both = np.stack([np.frombuffer(w.as_py(), np.float32) for w in parts["weights"]])
             cut = weights.size // _PARTS
-            weights, turn_weights = both[:, :cut].reshape(weights.shape), both[:, cut:].ravel()
-    return weights, turn_weights
+            weights, group_weights = both[:, :cut].reshape(weights.shape), both[:, cut:].reshape(group_weights.shape)
+        shared.destroy()
+    return weights, group_weights
 
 
 def _score(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
     """Sums over each text's tokens, and the rare ones, whose counts are joined later."""
-    vocabulary, weights, turn_weights = shared.value
+    vocabulary, weights, group_weights = shared.value
     count_logs = np.append(np.log10(vocabulary.counts + 1.0), 0.0)
+    sizes = vocabulary.group_sizes
+    logs, shares = _group_logs(sizes), np.log10(vocabulary.counts / sizes[vocabulary.classes, vocabulary.groups])
     for batch in batches:
         for first, end, data, offsets in pieces(batch.column(0)):
             words, rows = tokens(data, offsets)
             place, classes = _look_up(vocabulary, words)
             hashes = _features(words, classes, rows)
             features, within = _buckets(hashes), np.zeros(len(words))
-            for low in range(0, len(words), WORD_STEP_TOKENS):
-                some = place[low:low + WORD_STEP_TOKENS]
-                token, _, right, odds = _turns(vocabulary.turns, turn_weights, some, hashes[low:low + WORD_STEP_TOKENS])
-                within[low:low + len(some)] = np.bincount(token, -np.logaddexp(0, np.where(right, -odds, odds)), len(some)) / np.log(10)
+            buckets, known = _group_buckets(hashes, classes, len(group_weights)), np.flatnonzero(place >= 0)
+            for low in range(0, len(known), GROUP_STEP_TOKENS):
+                some = known[low:low + GROUP_STEP_TOKENS]
+                logits = logs[classes[some]] + group_weights[buckets[some]]
+                logits -= logits.max(axis=1, keepdims=True)
+                chosen = logits[np.arange(len(some)), vocabulary.groups[place[some]]]
+                within[some] = (chosen - np.log(np.exp(logits).sum(axis=1))) / np.log(10) + shares[place[some]]
             chosen = np.empty(len(words))
             for low in range(0, len(words), STEP_TOKENS):
                 y = classes[low:low + STEP_TOKENS]
