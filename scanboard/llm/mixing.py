@@ -111,8 +111,11 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, budget: float
              .withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
              .withColumn("finish", F.coalesce(F.try_divide(
                 F.col("delivered") - F.col("size") / 2 + F.col("pass") * F.col("source_size"), F.col("target")), F.lit(0.0))))
-    # The budget is spent at a finish time of about 1; later rows share a slice.
-    queue = queue.withColumn("finish_slice", F.floor(F.least(F.col("finish"), F.lit(4.0)) * SLICES))
+    # The budget is spent at a finish time of about 1, so later slices grow wider.  Sources without words
+    # add nothing to the total; their rows may stand in any order before all others.
+    late = 1 + F.log2(F.greatest(F.col("finish"), F.lit(1.0)))
+    queue = queue.withColumn("finish_slice", F.when(F.col("source_size") == 0, -1 - F.pmod("turn", F.lit(SLICES))).otherwise(
+        F.floor(F.when(F.col("finish") < 1, F.col("finish")).otherwise(late) * SLICES)))
     mixed = running_total(queue, [], "finish_slice", [F.col("finish"), F.col("source_key"), F.col("doc_id"), F.col("pass")],
                           "size", "spent")
     all_words = sized.agg(F.sum("size")).first()[0] or 0
