@@ -130,9 +130,10 @@ def digest_deliveries(profiles: DataFrame, scans: DataFrame, leads: DataFrame, r
     A card gets a digest if it had a scan or lead in the seven days before
     the run that had arrived by then.  So a fact concerns the runs between
     its arrival and seven days after it happened; facts meet runs by week
-    and no fact is compared with all runs.  A digest counts as ``sent`` if
-    any of its receipts says so, hence a retry counts once; ``stray``
-    receipts belong to no digest.
+    and no fact is compared with all runs.  The few runs are sent to the
+    facts: dealt out by week, all facts of a week would meet in one task.  A
+    digest counts as ``sent`` if any of its receipts says so, hence a retry
+    counts once; ``stray`` receipts belong to no digest.
     """
     cards = reportable_profiles(profiles).select(F.col("id").alias("profile_id"))
     runs = receipts.select("run_at").distinct()
@@ -142,7 +143,7 @@ def digest_deliveries(profiles: DataFrame, scans: DataFrame, leads: DataFrame, r
     week = F.explode(F.sequence(F.floor(F.unix_seconds("arrived") / WEEK), F.floor(F.unix_seconds(last) / WEEK)))
     facts = (facts.where(F.col("profile_id").isNotNull() & (F.col("arrived") < last))
              .select("profile_id", "arrived", last.alias("last"), week.alias("week")))
-    digests = (facts.join(runs.withColumn("week", F.floor(F.unix_seconds("run_at") / WEEK)), "week")
+    digests = (facts.join(F.broadcast(runs.withColumn("week", F.floor(F.unix_seconds("run_at") / WEEK))), "week")
                .where((F.col("arrived") < F.col("run_at")) & (F.col("run_at") <= F.col("last")))
                .select("run_at", "profile_id").distinct().join(cards, "profile_id", "left_semi").withColumn("queued", F.lit(True)))
     answers = receipts.groupBy("run_at", "profile_id").agg(F.bool_or("delivered").alias("delivered"), F.count(F.lit(1)).alias("receipts"))
