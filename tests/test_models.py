@@ -116,6 +116,13 @@ def test_components_match_union_find(spark):
     assert found == want
 
 
+def test_components_of_long_chains_keep_a_short_size_estimate(spark):
+    # Each round joins the last one with itself; the planner's estimate must not multiply with it.
+    found = connected_components(spark.range(300).selectExpr("id AS src", "id + 1 AS dst"))
+    assert found.where("component <> 0").isEmpty() and found.count() == 301
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10 ** 9
+
+
 def test_distributed_row_number_matches_sort(spark):
     rnd = random.Random(5)
     # One group holds most rows, as a very large company would.
