@@ -1,12 +1,14 @@
 """Order-dependent and iterative jobs against plain sequential models."""
 
 import random
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from scanboard.operators.common import row_number_by
 from scanboard.operators.graph import connected_components
-from scanboard.operators.seats import apply_seat_requests
+from scanboard.operators.seats import apply_seat_requests, claims_of
 from scanboard.sources.readers import read_table
 from tests.conftest import data_dir
 
@@ -123,6 +125,30 @@ def test_components_of_long_chains_keep_a_short_size_estimate(spark):
     assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10 ** 9
 
 
+@pytest.fixture(scope="module")
+def chained_outcomes(spark):
+    """Sixty bosses of one company; each claims a card that the next one claims too, and the first releases one."""
+    n, end = 60, datetime(2027, 1, 1)
+    cards = [(f"{kind}{i:02d}", user, "firm", None) for i in range(n + 1) for kind, user in (("boss", f"u{i:02d}"), ("card", f"e{i:02d}"))]
+    calls = [("claim_employee", f"u{i:02d}", f"card{i + k:02d}") for i in range(n) for k in (0, 1)] + [("release_employee", "u00", "card00")]
+    return apply_seat_requests(
+        spark.createDataFrame([(i, *c) for i, c in enumerate(calls)], "seq long, action string, caller_id string, target string"),
+        spark.createDataFrame(cards, "id string, user_id string, company_id string, parent_boss_id string"),
+        spark.createDataFrame([(f"s{i}", f"u{i:02d}", "firm", 5, "active", end) for i in range(n)],
+                              "id string, boss_user_id string, company_id string, seats int, status string, current_period_end timestamp"), AS_OF)
+
+
+def size_digits(df):
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() // 3
+
+
+def test_claims_over_a_long_chain_of_teams(chained_outcomes):
+    claims = claims_of(chained_outcomes)
+    assert size_digits(claims) < 300
+    codes = [r.code for r in claims.orderBy("seq").collect()]
+    assert codes == ["ok", "ok"] + ["other_team", "ok"] * 59
+
+
 def test_distributed_row_number_matches_sort(spark):
     rnd = random.Random(5)
     # One group holds most rows, as a very large company would.
