@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scanboard.operators.common import row_number_by
 from scanboard.operators.graph import connected_components
-from scanboard.operators.seats import apply_seat_requests, claims_of
+from scanboard.operators.seats import apply_seat_requests, claims_of, releases_of
 from scanboard.sources.readers import read_table
 from tests.conftest import data_dir
 
@@ -149,6 +149,12 @@ def test_claims_over_a_long_chain_of_teams(chained_outcomes):
     assert codes == ["ok", "ok"] + ["other_team", "ok"] * 59
 
 
+def test_releases_over_a_long_chain_of_teams(chained_outcomes):
+    releases = releases_of(chained_outcomes)
+    assert size_digits(releases) < 300
+    assert [tuple(r) for r in releases.collect()] == [(120, True, "ok", "card00")]
+
+
 def test_distributed_row_number_matches_sort(spark):
     rnd = random.Random(5)
     # One group holds most rows, as a very large company would.
