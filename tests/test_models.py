@@ -6,9 +6,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from scanboard.operators import graph
 from scanboard.operators.common import row_number_by
 from scanboard.operators.graph import connected_components
 from scanboard.operators.seats import apply_seat_requests, claims_of, releases_of
+from scanboard.session import written
 from scanboard.sources.readers import read_table
 from tests.conftest import data_dir
 
@@ -125,6 +127,16 @@ def test_components_of_long_chains_keep_a_short_size_estimate(spark):
     assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10 ** 9
 
 
+def test_components_of_unordered_chains_take_few_rounds(spark, monkeypatch):
+    order = list(range(200))
+    random.Random(3).shuffle(order)
+    tables = []
+    monkeypatch.setattr(graph, "written", lambda df, name: tables.append(name) or written(df, name))
+    found = connected_components(spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long"))
+    assert found.where("component = 0").count() == 200
+    assert tables.count("labels") <= 12
+
+
 @pytest.fixture(scope="module")
 def chained_outcomes(spark):
     """Sixty bosses of one company; each claims a card that the next one claims too, and the first releases one."""
