@@ -137,19 +137,24 @@ def test_components_of_unordered_chains_take_few_rounds(spark, monkeypatch):
     assert tables.count("labels") <= 12
 
 
-@pytest.fixture(scope="module")
-def chained_outcomes(spark):
-    """Sixty bosses of one company; each claims a card that the next one claims too, and the first releases one."""
+def outcomes_of_chain(spark, order):
+    """Sixty bosses of one company, named by ``order``; each claims a card that the next one claims too, and the first releases one."""
     n, end = 60, datetime(2027, 1, 1)
     cards = [(f"{kind}{i:02d}", user, "firm", None) for i in range(n + 1) for kind, user in (("boss", f"u{i:02d}"), ("card", f"e{i:02d}"))]
-    calls = [("claim_employee", f"u{i:02d}", f"card{i + k:02d}") for i in range(n) for k in (0, 1)] + [("release_employee", "u00", "card00")]
+    calls = [("claim_employee", f"u{order[i]:02d}", f"card{order[i + k]:02d}") for i in range(n) for k in (0, 1)]
+    calls.append(("release_employee", f"u{order[0]:02d}", f"card{order[0]:02d}"))
     return apply_seat_requests(
         spark.createDataFrame([(i, *c) for i, c in enumerate(calls)], "seq long, action string, caller_id string, target string"),
         spark.createDataFrame(cards, "id string, user_id string, company_id string, parent_boss_id string"),
-        spark.createDataFrame([(f"s{i}", f"u{i:02d}", "firm", 5, "active", end) for i in range(n)],
+        spark.createDataFrame([(f"s{i}", f"u{i:02d}", "firm", 5, "active", end) for i in range(n + 1)],
                               "id string, boss_user_id string, company_id string, seats int, status string, current_period_end timestamp"), AS_OF)
 
 
+@pytest.fixture(scope="module")
+def chained_outcomes(spark):
+    return outcomes_of_chain(spark, range(61))
+
+
 def size_digits(df):
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() // 3
 
@@ -167,6 +172,17 @@ def test_releases_over_a_long_chain_of_teams(chained_outcomes):
     assert [tuple(r) for r in releases.collect()] == [(120, True, "ok", "card00")]
 
 
+def test_releases_over_an_unordered_chain_take_few_rounds(spark, monkeypatch):
+    order = list(range(61))
+    random.Random(5).shuffle(order)
+    tables = []
+    monkeypatch.setattr(graph, "written", lambda df, name: tables.append(name) or written(df, name))
+    outcomes = outcomes_of_chain(spark, order)
+    assert [tuple(r) for r in releases_of(outcomes).collect()] == [(120, True, "ok", f"card{order[0]:02d}")]
+    assert [r.code for r in claims_of(outcomes).orderBy("seq").collect()] == ["ok", "ok"] + ["other_team", "ok"] * 59
+    assert tables.count("labels") <= 10
+
+
 def test_distributed_row_number_matches_sort(spark):
     rnd = random.Random(5)
     # One group holds most rows, as a very large company would.
