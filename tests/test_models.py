@@ -137,6 +137,16 @@ def test_components_of_unordered_chains_take_few_rounds(spark, monkeypatch):
     assert tables.count("labels") <= 12
 
 
+def test_components_send_no_graph_through_the_driver(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(graph, "written", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or written(df, name))
+    found = connected_components(spark.range(50).selectExpr("id AS src", "id + 1 AS dst"))
+    joined = spark.range(50).join(found, F.col("id") == F.col("node"))
+    assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+    # Only the changed labels, an aggregate of known size, may be broadcast.
+    assert len(plans) > 3 and max(plan.count("BroadcastHashJoin") for plan in plans) <= 1
+
+
 def outcomes_of_chain(spark, order):
     """Sixty bosses of one company, named by ``order``; each claims a card that the next one claims too, and the first releases one."""
     n, end = 60, datetime(2027, 1, 1)
@@ -172,6 +182,11 @@ def test_releases_over_a_long_chain_of_teams(chained_outcomes):
     assert [tuple(r) for r in releases.collect()] == [(120, True, "ok", "card00")]
 
 
+def test_releases_compute_no_answers_to_claims(chained_outcomes):
+    plan = releases_of(chained_outcomes)._jdf.queryExecution().optimizedPlan().toString()
+    assert "other_company" not in plan and "not_in_team" in plan
+
+
 def test_releases_over_an_unordered_chain_take_few_rounds(spark, monkeypatch):
     order = list(range(61))
     random.Random(5).shuffle(order)
